@@ -23,7 +23,7 @@ def date_key(day: str | Column) -> Column:
 
 def date_of_key(key: str | Column) -> Column:
     """Date of a ``yyyymmdd`` key; null for a key that is not a real day."""
-    return F.try_to_date(F.lpad(_col(key).cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(_col(key).cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def composite_key(entity: str | Column, day_key: str | Column) -> Column:

@@ -210,15 +210,21 @@ def routed_store_days(
 class StarRouter:
     """Routes the store-day measures of ``summarize`` through the stored lookups."""
 
-    def __init__(self, lookups: Lookups, territories: DataFrame | None = None):
+    def __init__(
+        self,
+        lookups: Lookups,
+        territories: DataFrame | None = None,
+        products: DataFrame | None = None,
+    ):
         self.lookups = lookups
         self.territories = territories
+        self.products = products if products is not None else lookups.products
 
     def __call__(self, rest_filters, days: DataFrame, by) -> DataFrame:
         product_by = [c for d, c in by if d == "product"]
         store_by = [c for d, c in by if d == "store"]
         date_by = [c for d, c in by if d == "date"] + ["_ctx"]
-        products = self.lookups.products
+        products = self.products
         stores = None
         other = []
         for (dim, _), predicate in rest_filters.items():

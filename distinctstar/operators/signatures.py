@@ -14,6 +14,8 @@ signature.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,36 +110,43 @@ def set_signatures(members: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def _verified(members: DataFrame, assigned: DataFrame) -> DataFrame:
+def _verified(members: DataFrame, assigned: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     """Groups whose member set equals their representative's set.
 
     A group and its representative have the same member count, so the sets are
     equal exactly when every member of the group is a member of the
     representative.
     """
-    rep_members = members.select(F.struct(*GROUP).alias("rep"), "product_key")
-    own = members.join(assigned.select(*GROUP, "rep"), list(GROUP))
-    found = own.join(rep_members, ["rep", "product_key"], "left_semi").groupBy(*GROUP).count()
-    return assigned.join(found, list(GROUP), "left").where(
+    group = list(group)
+    rep_members = members.select(F.struct(*group).alias("rep"), "product_key")
+    own = members.join(assigned.select(*group, "rep"), group)
+    found = own.join(rep_members, ["rep", "product_key"], "left_semi").groupBy(*group).count()
+    return assigned.join(found, group, "left").where(
         F.coalesce(F.col("count"), F.lit(0)) == F.col("member_count")
     ).drop("count")
 
 
-def assign_signatures(members: DataFrame, summaries: DataFrame, max_rounds: int = 64) -> DataFrame:
+def assign_signatures(
+    members: DataFrame,
+    summaries: DataFrame,
+    group: Sequence[str] = GROUP,
+    max_rounds: int = 64,
+) -> DataFrame:
     """Map every group to one representative group per distinct member set.
 
     Groups with equal summaries get the least of them as representative; any
     group whose set then differs from its representative's is assigned again
     among the remaining groups, until every group is verified.
     """
+    group = list(group)
     settled = None
     pending = summaries
     for _ in range(max_rounds):
-        reps = pending.groupBy(*DIGEST).agg(F.min(F.struct(*GROUP)).alias("rep"))
+        reps = pending.groupBy(*DIGEST).agg(F.min(F.struct(*group)).alias("rep"))
         assigned = pending.join(reps, list(DIGEST))
-        verified = _verified(members, assigned).persist()
+        verified = _verified(members, assigned, group).persist()
         settled = verified if settled is None else settled.unionByName(verified)
-        pending = assigned.join(verified.select(*GROUP), list(GROUP), "left_anti").drop("rep")
+        pending = assigned.join(verified.select(*group), group, "left_anti").drop("rep")
         if pending.isEmpty():
             return settled
     raise RuntimeError("member sets could not be separated")
