@@ -18,8 +18,17 @@ from distinctstar.functions.keys import blank_subtract, relative_change, safe_di
 from distinctstar.operators import star as st
 from distinctstar.plans.bundle import Sources
 
-YTD = {("date", "ytd_flag"): F.col("ytd_flag")}
-PRIOR_YTD = {("date", "prior_ytd_flag"): F.col("prior_ytd_flag")}
+def flag_filter(flag: str) -> dict:
+    """Filter context selecting the calendar days where ``flag`` is true."""
+    return {("date", flag): F.col(flag)}
+
+
+def ytd() -> dict:
+    return flag_filter("ytd_flag")
+
+
+def prior_ytd() -> dict:
+    return flag_filter("prior_ytd_flag")
 
 
 def direct_star(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> st.Star:
@@ -42,7 +51,7 @@ def _store_days_by(star: st.Star, by, filters) -> DataFrame:
 
 def ytd_store_days_by_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-to-date store days by subcategory code, a distinct count over the fact."""
-    out = _store_days_by(direct_star(spark, source_dir), [("product", "subcategory_code")], YTD)
+    out = _store_days_by(direct_star(spark, source_dir), [("product", "subcategory_code")], ytd())
     return out.select("subcategory_code", F.col("store_day_count").cast("long"))
 
 
@@ -93,7 +102,7 @@ def distinct_pairs_count(spark: SparkSession, source_dir: str) -> DataFrame:
     the packed key; the result equals the packed-key distinct count.
     """
     star = direct_star(spark, source_dir)
-    rows = star.rows(YTD, [("product", "subcategory_code")])
+    rows = star.rows(ytd(), [("product", "subcategory_code")])
     pairs = rows.select("subcategory_code", "store_key", "date_key").distinct()
     return pairs.groupBy("subcategory_code").agg(F.count(F.lit(1)).alias("store_day_count"))
 
@@ -178,12 +187,12 @@ def _per_store_day_in(spark, source_dir, period, name, by=("product", "subcatego
 
 def amount_per_store_day_ytd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-to-date amount per store day by subcategory code."""
-    return _per_store_day_in(spark, source_dir, YTD, "amount_per_store_day_ytd")
+    return _per_store_day_in(spark, source_dir, ytd(), "amount_per_store_day_ytd")
 
 
 def amount_per_store_day_prior_ytd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prior year-to-date amount per store day by subcategory code."""
-    return _per_store_day_in(spark, source_dir, PRIOR_YTD, "amount_per_store_day_prior_ytd")
+    return _per_store_day_in(spark, source_dir, prior_ytd(), "amount_per_store_day_prior_ytd")
 
 
 SUBCATEGORY_PERIODS_SQL = """
@@ -234,7 +243,7 @@ SELECT * FROM (
 def amount_per_store_day_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """YTD minus prior YTD amount per store day by subcategory code."""
     measure = st.period_delta(
-        "amount_per_store_day_delta", st.amount_per_store_day(), YTD, PRIOR_YTD
+        "amount_per_store_day_delta", st.amount_per_store_day(), ytd(), prior_ytd()
     )
     out = st.summarize(direct_star(spark, source_dir), [("product", "subcategory_code")], [measure])
     return out.select("subcategory_code", "amount_per_store_day_delta")
@@ -242,7 +251,7 @@ def amount_per_store_day_delta(spark: SparkSession, source_dir: str) -> DataFram
 
 def amount_per_store_day_pct_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fractional change of amount per store day against the prior YTD, by category code."""
-    measure = st.period_change("pct_change", st.amount_per_store_day(), YTD, PRIOR_YTD)
+    measure = st.period_change("pct_change", st.amount_per_store_day(), ytd(), prior_ytd())
     out = st.summarize(direct_star(spark, source_dir), [("product", "category_code")], [measure])
     return out.select("category_code", "pct_change")
 
@@ -269,7 +278,7 @@ WHERE pct_change IS NOT NULL
 
 def yoy_change_by_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-over-year change of amount per store day by subcategory, counted from the fact."""
-    measure = st.period_change("sales_change", st.amount_per_store_day(), YTD, PRIOR_YTD)
+    measure = st.period_change("sales_change", st.amount_per_store_day(), ytd(), prior_ytd())
     out = st.summarize(direct_star(spark, source_dir), [("product", "subcategory_code")], [measure])
     return out.select("subcategory_code", "sales_change")
 
@@ -406,7 +415,7 @@ def measure_filter_override(spark: SparkSession, source_dir: str) -> DataFrame:
     measures = [
         st.store_days().named("store_days"),
         st.store_days().where({("date", "calendar_year"): F.col("calendar_year") == 2018}, "store_days_2018"),
-        st.store_days().where(YTD, "store_days_ytd_flag"),
+        st.store_days().where(ytd(), "store_days_ytd_flag"),
     ]
     out = st.summarize(direct_star(spark, source_dir), [("product", "category_code")], measures, year_2017)
     return out.select(

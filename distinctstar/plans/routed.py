@@ -17,12 +17,12 @@ from distinctstar.operators import star as st
 from distinctstar.operators.calendar import range_days
 from distinctstar.operators.routing import Lookups, StarRouter, routed_store_days
 from distinctstar.plans import reports
+from distinctstar.plans.reports import flag_filter, prior_ytd, ytd
 from distinctstar.plans.bundle import current_lookups
 from distinctstar.sources.tables import read_source
 
-YTD = {("date", "ytd_flag"): F.col("ytd_flag")}
-PRIOR_YTD = {("date", "prior_ytd_flag"): F.col("prior_ytd_flag")}
-MTD = {("date", "mtd_flag"): F.col("mtd_flag")}
+def mtd() -> dict:
+    return flag_filter("mtd_flag")
 
 
 class RoutedStar:
@@ -53,7 +53,7 @@ def _routed_store_days_by(spark, source_dir, by, filters, products=None) -> Data
 
 def flagship_ytd_store_days_routed(spark: SparkSession, source_dir: str) -> DataFrame:
     """YTD store days by subcategory code, from the pre-aggregate where the selection matches."""
-    return _routed_store_days_by(spark, source_dir, [("product", "subcategory_code")], YTD)
+    return _routed_store_days_by(spark, source_dir, [("product", "subcategory_code")], ytd())
 
 
 def store_day_count_routed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def amount_per_store_day_routed(spark: SparkSession, source_dir: str) -> DataFra
     routed = RoutedStar(spark, source_dir)
     measure = st.store_days(routed=True)
     per = st.derived("amount_per_store_day", st.safe_divide, st.sales_amount(), measure)
-    out = routed.summarize([("product", "subcategory_code")], [per], MTD, {"hit": measure})
+    out = routed.summarize([("product", "subcategory_code")], [per], mtd(), {"hit": measure})
     return out.select("subcategory_code", "amount_per_store_day", "hit")
 
 
@@ -90,19 +90,19 @@ def _routed_period_value(spark, source_dir, period, name) -> DataFrame:
 
 def amount_per_store_day_ytd_routed(spark: SparkSession, source_dir: str) -> DataFrame:
     """YTD amount per store day by subcategory code, store days routed."""
-    return _routed_period_value(spark, source_dir, YTD, "amount_per_store_day_ytd")
+    return _routed_period_value(spark, source_dir, ytd(), "amount_per_store_day_ytd")
 
 
 def amount_per_store_day_prior_ytd_routed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prior YTD amount per store day by subcategory code, store days routed."""
-    return _routed_period_value(spark, source_dir, PRIOR_YTD, "amount_per_store_day_prior_ytd")
+    return _routed_period_value(spark, source_dir, prior_ytd(), "amount_per_store_day_prior_ytd")
 
 
 def amount_per_store_day_delta_routed(spark: SparkSession, source_dir: str) -> DataFrame:
     """YTD minus prior YTD amount per store day by subcategory, both denominators routed."""
     routed = RoutedStar(spark, source_dir)
     measure = st.period_delta(
-        "amount_per_store_day_delta", st.amount_per_store_day(routed=True), YTD, PRIOR_YTD
+        "amount_per_store_day_delta", st.amount_per_store_day(routed=True), ytd(), prior_ytd()
     )
     out = routed.summarize([("product", "subcategory_code")], [measure])
     return out.select("subcategory_code", "amount_per_store_day_delta")
@@ -111,14 +111,14 @@ def amount_per_store_day_delta_routed(spark: SparkSession, source_dir: str) -> D
 def amount_per_store_day_pct_change_routed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-over-year change of amount per store day by subcategory, denominators routed."""
     routed = RoutedStar(spark, source_dir)
-    measure = st.period_change("pct_change", st.amount_per_store_day(routed=True), YTD, PRIOR_YTD)
+    measure = st.period_change("pct_change", st.amount_per_store_day(routed=True), ytd(), prior_ytd())
     out = routed.summarize([("product", "subcategory_code")], [measure])
     return out.select("subcategory_code", "pct_change")
 
 
 def routed_hit_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """YTD store days by store country and category for same-store stores; store filters still hit."""
-    filters = dict(YTD)
+    filters = dict(ytd())
     filters[("store", "same_store_flag")] = F.col("same_store_flag")
     return _routed_store_days_by(
         spark, source_dir, [("store", "country"), ("product", "category_code")], filters
@@ -127,7 +127,7 @@ def routed_hit_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def routed_hit_multiselect(spark: SparkSession, source_dir: str) -> DataFrame:
     """YTD store days by subcategory for black or grey products, matching the stored variant."""
-    filters = dict(YTD)
+    filters = dict(ytd())
     filters[("product", "color")] = F.col("color").isin("Black", "Grey")
     return _routed_store_days_by(spark, source_dir, [("product", "subcategory_code")], filters)
 
@@ -140,7 +140,7 @@ def routed_miss_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def routed_miss_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """YTD store days by product line, a grouping that is not a stored rollup."""
-    return _routed_store_days_by(spark, source_dir, [("product", "product_line")], YTD)
+    return _routed_store_days_by(spark, source_dir, [("product", "product_line")], ytd())
 
 
 def routed_mixed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def routed_mixed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def routed_territory_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
     """YTD store days by subcategory for territory 1, which the pre-aggregate cannot honour."""
-    filters = dict(YTD)
+    filters = dict(ytd())
     filters[("territory", "territory_key")] = F.col("territory_key") == 1
     return _routed_store_days_by(spark, source_dir, [("product", "subcategory_code")], filters)
 
@@ -173,7 +173,7 @@ def _routed_hierarchy(spark, source_dir, top, bottom, names) -> DataFrame:
     lookups = current_lookups(spark, source_dir)
     levels = _levels(lookups.products, top, bottom, names)
     by = [("product", "level"), ("product", top), ("product", bottom)]
-    return _routed_store_days_by(spark, source_dir, by, YTD, products=levels)
+    return _routed_store_days_by(spark, source_dir, by, ytd(), products=levels)
 
 
 def hierarchy_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,9 +190,9 @@ def yoy_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-over-year report by category code and store country, with routing flags."""
     routed = RoutedStar(spark, source_dir)
     days = st.store_days(routed=True)
-    cur_days, prior_days = days.where(YTD, "cur_store_days"), days.where(PRIOR_YTD, "prior_store_days")
-    cur_amount = st.sales_amount().where(YTD, "cur_amount")
-    prior_amount = st.sales_amount().where(PRIOR_YTD, "prior_amount")
+    cur_days, prior_days = days.where(ytd(), "cur_store_days"), days.where(prior_ytd(), "prior_store_days")
+    cur_amount = st.sales_amount().where(ytd(), "cur_amount")
+    prior_amount = st.sales_amount().where(prior_ytd(), "prior_amount")
     cur_per = st.derived("cur_per_store_day", st.safe_divide, cur_amount, cur_days)
     prior_per = st.derived("prior_per_store_day", st.safe_divide, prior_amount, prior_days)
     delta = st.derived("delta", st.blank_subtract, cur_per, prior_per)
