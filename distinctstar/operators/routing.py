@@ -143,8 +143,19 @@ def routed_store_days(
     cell_keys = ["_pcell", "_dcell"] + (["_scell"] if scells is not None else [])
     parts = []
 
-    any_p_hit = not pmatch.where("p_hit").isEmpty()
-    hit_ranges = [r["date_range_key"] for r in dmatch.where("d_hit").select("date_range_key").distinct().collect()]
+    # two small jobs over the cell tables decide which branches the plan needs
+    p_flags = pmatch.agg(
+        F.max(F.col("p_hit").cast("int")).alias("any_hit"),
+        F.max((~F.col("p_hit")).cast("int")).alias("any_miss"),
+    ).first()
+    d_flags = dmatch.agg(
+        F.collect_set(F.when(F.col("d_hit"), F.col("date_range_key"))).alias("hit_ranges"),
+        F.max((~F.col("d_hit")).cast("int")).alias("any_miss"),
+    ).first()
+    any_p_hit = bool(p_flags["any_hit"])
+    any_p_miss = bool(p_flags["any_miss"])
+    any_d_miss = bool(d_flags["any_miss"])
+    hit_ranges = sorted(int(k) for k in d_flags["hit_ranges"])
     if any_p_hit and hit_ranges:
         pre = lookups.preaggregate.where(F.col("date_range_key").isin(hit_ranges))
         if scells is not None:
@@ -158,8 +169,6 @@ def routed_store_days(
         )
         parts.append(hits)
 
-    any_p_miss = not pmatch.where(~F.col("p_hit")).isEmpty()
-    any_d_miss = not dmatch.where(~F.col("d_hit")).isEmpty()
     if any_p_miss or any_d_miss:
         pm = pcells.join(pmatch.select("_pcell", "p_hit"), "_pcell")
         dm = dcells.join(dmatch.select("_dcell", "d_hit"), "_dcell")
