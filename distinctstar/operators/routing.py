@@ -64,31 +64,32 @@ def match_products(lookups: Lookups, cells: DataFrame, empty_matches: bool = Fal
     stored = lookups.signatures.where(F.col("signature_key") != EMPTY_SIGNATURE_KEY).select(
         "signature_key", *DIGEST
     )
-    candidates = digests.join(stored, list(DIGEST)).select("_pcell", "member_count", "signature_key")
-    confirmed = (
+    candidates = digests.join(stored, list(DIGEST)).select(
+        "_pcell", "member_count", "signature_key"
+    )
+    exact = (
         members.select("_pcell", "product_key")
         .join(candidates, "_pcell")
         .join(lookups.bridge, ["product_key", "signature_key"], "left_semi")
-        .groupBy("_pcell", "signature_key")
+        .groupBy("_pcell", "signature_key", "member_count")
         .agg(F.count(F.lit(1)).alias("_found"))
-    )
-    exact = (
-        candidates.join(confirmed, ["_pcell", "signature_key"])
         .where(F.col("_found") == F.col("member_count"))
         .groupBy("_pcell")
         .agg(F.min("signature_key").alias("signature_key"))
     )
-    all_cells = cells.select("_pcell").distinct()
-    counts = digests.select("_pcell", "member_count")
-    out = all_cells.join(counts, "_pcell", "left").join(exact, "_pcell", "left")
-    out = out.withColumn("member_count", F.coalesce(F.col("member_count"), F.lit(0)).cast("long"))
+    out = digests.select("_pcell", F.col("member_count").cast("long")).join(exact, "_pcell", "left")
     if empty_matches:
-        out = out.withColumn(
-            "signature_key",
-            F.when(F.col("member_count") == 0, F.lit(EMPTY_SIGNATURE_KEY).cast("long")).otherwise(
-                F.col("signature_key")
-            ),
+        empty = (
+            cells.select("_pcell")
+            .distinct()
+            .join(digests.select("_pcell"), "_pcell", "left_anti")
+            .select(
+                "_pcell",
+                F.lit(0).cast("long").alias("member_count"),
+                F.lit(EMPTY_SIGNATURE_KEY).cast("long").alias("signature_key"),
+            )
         )
+        out = out.unionByName(empty)
     return out
 
 
@@ -143,19 +144,31 @@ def routed_store_days(
     cell_keys = ["_pcell", "_dcell"] + (["_scell"] if scells is not None else [])
     parts = []
 
-    # two small jobs over the cell tables decide which branches the plan needs
-    p_flags = pmatch.agg(
-        F.max(F.col("p_hit").cast("int")).alias("any_hit"),
-        F.max((~F.col("p_hit")).cast("int")).alias("any_miss"),
-    ).first()
-    d_flags = dmatch.agg(
-        F.collect_set(F.when(F.col("d_hit"), F.col("date_range_key"))).alias("hit_ranges"),
-        F.max((~F.col("d_hit")).cast("int")).alias("any_miss"),
-    ).first()
+    # one small job over the two cell tables decides which branches the plan needs
+    no_ranges = F.lit(None).cast("array<bigint>")
+    flags = {
+        r["side"]: r
+        for r in pmatch.agg(
+            F.lit("p").alias("side"),
+            F.max(F.col("p_hit").cast("int")).alias("any_hit"),
+            F.max((~F.col("p_hit")).cast("int")).alias("any_miss"),
+            no_ranges.alias("hit_ranges"),
+        )
+        .unionByName(
+            dmatch.agg(
+                F.lit("d").alias("side"),
+                F.max(F.col("d_hit").cast("int")).alias("any_hit"),
+                F.max((~F.col("d_hit")).cast("int")).alias("any_miss"),
+                F.collect_set(F.when(F.col("d_hit"), F.col("date_range_key"))).alias("hit_ranges"),
+            )
+        )
+        .collect()
+    }
+    p_flags, d_flags = flags["p"], flags["d"]
     any_p_hit = bool(p_flags["any_hit"])
     any_p_miss = bool(p_flags["any_miss"])
     any_d_miss = bool(d_flags["any_miss"])
-    hit_ranges = sorted(int(k) for k in d_flags["hit_ranges"])
+    hit_ranges = sorted(int(k) for k in (d_flags["hit_ranges"] or []))
     if any_p_hit and hit_ranges:
         pre = lookups.preaggregate.where(F.col("date_range_key").isin(hit_ranges))
         if scells is not None:

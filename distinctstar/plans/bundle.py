@@ -200,13 +200,23 @@ class LookupBuild:
         )
 
 
+_LOOKUP_CACHE: dict[tuple[str, str], Lookups] = {}
+
+
 def current_lookups(spark: SparkSession, source_dir: str,
                     as_of: dt.date = cal_ops.DEFAULT_AS_OF) -> Lookups:
-    """The published lookups for ``source_dir``, building them first when missing or stale."""
+    """The published lookups for ``source_dir``, building them first when missing or stale.
+
+    The frames of a published version are kept per session, since a version's
+    tables never change once published.
+    """
     build = LookupBuild(spark, source_dir, as_of)
     if not build.is_current():
         build.build()
-    return build.lookups()
+    key = (spark.sparkContext.applicationId, build.version_dir)
+    if key not in _LOOKUP_CACHE:
+        _LOOKUP_CACHE[key] = build.lookups()
+    return _LOOKUP_CACHE[key]
 
 
 def published_row_counts(build: LookupBuild) -> DataFrame:
