@@ -23,12 +23,13 @@ the per-cell decision never runs on the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from distinctstar.operators.signatures import DIGEST, EMPTY_SIGNATURE_KEY, digest_aggregates
+from distinctstar.operators.star import BROADCAST_ROW_LIMIT
 
 
 def _pack(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -49,6 +50,10 @@ class Lookups:
     ranges: DataFrame
     preaggregate: DataFrame
     fact: DataFrame
+    row_counts: dict[str, int] = field(default_factory=dict)
+
+    def bounded(self, table: str) -> bool:
+        return self.row_counts.get(table, BROADCAST_ROW_LIMIT + 1) <= BROADCAST_ROW_LIMIT
 
 
 def match_products(lookups: Lookups, cells: DataFrame, empty_matches: bool = False) -> DataFrame:
@@ -198,9 +203,11 @@ def routed_store_days(
             fact = lookups.fact.where(F.col("date_key").between(int(bounds["lo"]), int(bounds["hi"])))
         if fact_filter is not None:
             fact = fact_filter(fact)
+        if lookups.bounded("product_dimension"):
+            pm = F.broadcast(pm)
         rows = fact.join(F.broadcast(dm), "date_key").join(pm, "product_key")
         if scells is not None:
-            rows = rows.join(scells, "store_key")
+            rows = rows.join(F.broadcast(scells) if lookups.bounded("store_dimension") else scells, "store_key")
         misses = (
             rows.where(~(F.col("p_hit") & F.col("d_hit")))
             .groupBy(*cell_keys)

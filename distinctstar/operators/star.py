@@ -24,6 +24,9 @@ from distinctstar.functions.keys import blank_subtract, relative_change, safe_di
 FilterKey = tuple[str, str]
 Filters = Mapping[FilterKey, Column]
 
+# A dimension is broadcast to the fact when its row count is known and at most this.
+BROADCAST_ROW_LIMIT = 2_000_000
+
 # Fact column that joins each dimension, and the dimension's own key column.
 DIMENSION_KEYS = {
     "product": ("product_key", "product_key"),
@@ -38,8 +41,9 @@ class Star:
     """Fact and dimensions of the sales star.
 
     ``fact`` carries the model fact columns, including the packed ``store_date``.
-    ``calendar`` is bounded by its span of days and is always broadcast; the
-    other dimensions are joined by whatever strategy their measured size allows.
+    ``calendar`` is bounded by its span of days and is always broadcast.  The
+    other dimensions are broadcast when ``row_counts`` shows them within
+    ``BROADCAST_ROW_LIMIT``; otherwise Catalyst and AQE choose the join.
     """
 
     fact: DataFrame
@@ -47,6 +51,10 @@ class Star:
     calendar: DataFrame
     stores: DataFrame | None = None
     territories: DataFrame | None = None
+    row_counts: dict[str, int] = field(default_factory=dict)
+
+    def bounded(self, name: str) -> bool:
+        return name == "date" or self.row_counts.get(name, BROADCAST_ROW_LIMIT + 1) <= BROADCAST_ROW_LIMIT
 
     def dimension(self, name: str) -> DataFrame:
         table = {
@@ -57,7 +65,7 @@ class Star:
         }[name]
         if table is None:
             raise ValueError(f"the star has no {name} dimension")
-        return F.broadcast(table) if name == "date" else table
+        return F.broadcast(table) if self.bounded(name) else table
 
     def rows(
         self,

@@ -92,6 +92,18 @@ def sale_years(spark: SparkSession, source_dir: str) -> tuple[dt.date, dt.date]:
     return _YEAR_CACHE[key]
 
 
+_ROW_CACHE: dict[tuple[str, str, str], int] = {}
+
+
+def table_rows(spark: SparkSession, source_dir: str, name: str) -> int:
+    """Row count of a source table, computed once per version of its file."""
+    fs = FileSystem(spark)
+    key = (source_dir, name, fs.fingerprint([source_path(source_dir, name)]))
+    if key not in _ROW_CACHE:
+        _ROW_CACHE[key] = read_source(spark, source_dir, name).count()
+    return _ROW_CACHE[key]
+
+
 class LookupBuild:
     """One versioned build of the stored lookups for a source folder and as-of day."""
 
@@ -197,6 +209,7 @@ class LookupBuild:
             ranges=self.read("date_range_dimension"),
             preaggregate=self.read("preaggregate"),
             fact=self.read("fact"),
+            row_counts=dict(self.manifest().get("row_counts", {})),
         )
 
 

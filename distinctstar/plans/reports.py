@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from distinctstar.functions.keys import blank_subtract, relative_change, safe_divide
 from distinctstar.operators import star as st
-from distinctstar.plans.bundle import Sources
+from distinctstar.plans.bundle import Sources, table_rows
 
 def flag_filter(flag: str) -> dict:
     """Filter context selecting the calendar days where ``flag`` is true."""
@@ -39,6 +39,11 @@ def direct_star(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
         calendar=src.calendar(as_of) if as_of else src.calendar(),
         stores=src.store_dimension(),
         territories=src.table("sales_territories"),
+        row_counts={
+            "product": table_rows(spark, source_dir, "products"),
+            "store": 3 * table_rows(spark, source_dir, "customer_accounts"),
+            "territory": table_rows(spark, source_dir, "sales_territories"),
+        },
     )
 
 

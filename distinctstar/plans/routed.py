@@ -18,7 +18,7 @@ from distinctstar.operators.calendar import range_days
 from distinctstar.operators.routing import Lookups, StarRouter, routed_store_days
 from distinctstar.plans import reports
 from distinctstar.plans.reports import flag_filter, prior_ytd, ytd
-from distinctstar.plans.bundle import current_lookups
+from distinctstar.plans.bundle import current_lookups, table_rows
 from distinctstar.sources.tables import read_source
 
 def mtd() -> dict:
@@ -37,6 +37,12 @@ class RoutedStar:
             calendar=self.lookups.calendar,
             stores=self.lookups.stores,
             territories=territories,
+            row_counts={
+                "product": self.lookups.row_counts.get("product_dimension", st.BROADCAST_ROW_LIMIT + 1)
+                * (3 if products is not None else 1),
+                "store": self.lookups.row_counts.get("store_dimension", st.BROADCAST_ROW_LIMIT + 1),
+                "territory": table_rows(spark, source_dir, "sales_territories"),
+            },
         )
         self.router = StarRouter(self.lookups, territories, products)
 
