@@ -116,6 +116,15 @@ def match_dates(lookups: Lookups, cells: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class RoutedCounts:
+    """Routed store days per cell, and whether each product and date cell matched."""
+
+    rows: DataFrame
+    product_flags: DataFrame
+    date_flags: DataFrame
+
+
 def routed_store_days(
     lookups: Lookups,
     product_cells: DataFrame,
@@ -129,7 +138,8 @@ def routed_store_days(
     """Store days and hit flag per (product cell, date cell, store cell).
 
     ``fact_filter`` restricts fact rows in a way the pre-aggregate cannot honour,
-    so when given every cell is counted from the fact.
+    so when given every cell is counted from the fact.  The result also carries
+    the match of every product cell and date cell, rows or not.
     """
     pcells = _pack(product_cells, product_columns, "_pcell").select("_pcell", "product_key")
     dcells = _pack(date_cells, date_columns, "_dcell").select("_dcell", "date_key")
@@ -233,7 +243,11 @@ def routed_store_days(
     unpack = [F.col(f"_pcell.{c}").alias(c) for c in product_columns]
     unpack += [F.col(f"_dcell.{c}").alias(c) for c in date_columns]
     unpack += [F.col(f"_scell.{c}").alias(c) for c in store_columns]
-    return out.select(*unpack, "store_days", "hit")
+    return RoutedCounts(
+        rows=out.select(*unpack, "store_days", "hit"),
+        product_flags=pmatch.select(*[F.col(f"_pcell.{c}").alias(c) for c in product_columns], "p_hit"),
+        date_flags=dmatch.select(*[F.col(f"_dcell.{c}").alias(c) for c in date_columns], "d_hit"),
+    )
 
 
 class StarRouter:
@@ -248,8 +262,9 @@ class StarRouter:
         self.lookups = lookups
         self.territories = territories
         self.products = products if products is not None else lookups.products
+        self.flags: dict[int, tuple[DataFrame, DataFrame, list[str], list[str]]] = {}
 
-    def __call__(self, rest_filters, days: DataFrame, by) -> DataFrame:
+    def __call__(self, rest_filters, days: DataFrame, by, contexts: Sequence[int] = ()) -> DataFrame:
         product_by = [c for d, c in by if d == "product"]
         store_by = [c for d, c in by if d == "store"]
         date_by = [c for d, c in by if d == "date"] + ["_ctx"]
@@ -266,6 +281,8 @@ class StarRouter:
         if store_by and stores is None:
             stores = self.lookups.stores
         other_by = [(d, c) for d, c in by if d not in ("product", "store", "date")]
+        if other_by:
+            raise ValueError("routed store days cannot group by a dimension outside the stored grain")
         fact_filter = None
         if other or other_by:
             fact_filter = self._fact_filter(other)
@@ -281,7 +298,14 @@ class StarRouter:
         )
         if other_by:
             raise ValueError("routed store days cannot group by a dimension outside the stored grain")
-        return result
+        for ctx in contexts:
+            self.flags[int(ctx)] = (
+                result.product_flags,
+                result.date_flags.where(F.col("_ctx") == ctx).drop("_ctx"),
+                product_by,
+                [c for c in date_by if c != "_ctx"],
+            )
+        return result.rows
 
     def _fact_filter(self, other):
         def apply(fact: DataFrame) -> DataFrame:

@@ -291,7 +291,7 @@ def long_form(
             parts.append(rows.groupBy(*cells, "_ctx").agg(*aggs))
         if routed_ctx:
             routed_days = days.where(F.col("_ctx").isin(routed_ctx))
-            parts.append(router(rest, routed_days, by))
+            parts.append(router(rest, routed_days, by, routed_ctx))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
@@ -302,6 +302,31 @@ def long_form(
     return out
 
 
+def _attach_flag(df: DataFrame, flags: DataFrame, columns: Sequence[str], flag: str, alias: str) -> DataFrame:
+    """Add ``flags[flag]`` as ``alias``, matching cells null-safely on ``columns``."""
+    if not columns:
+        row = flags.select(F.max(F.col(flag).cast("int")).alias("v")).first()
+        return df.withColumn(alias, F.lit(bool(row["v"])) if row["v"] is not None else F.lit(None).cast("boolean"))
+    renamed = flags.select(*[F.col(c).alias(f"_f_{c}") for c in columns], F.col(flag).alias(alias))
+    condition = None
+    for c in columns:
+        part = df[c].eqNullSafe(renamed[f"_f_{c}"])
+        condition = part if condition is None else condition & part
+    return df.join(F.broadcast(renamed), condition, "left").drop(*[f"_f_{c}" for c in columns])
+
+
+def _attach_hit(df: DataFrame, name: str, flags) -> DataFrame:
+    """The hit flag of a routed context: both the product and the date cell matched."""
+    if flags is None:
+        return df.withColumn(name, F.lit(False))
+    product_flags, date_flags, product_columns, date_columns = flags
+    df = _attach_flag(df, product_flags, product_columns, "p_hit", f"_p_{name}")
+    df = _attach_flag(df, date_flags, date_columns, "d_hit", f"_d_{name}")
+    return df.withColumn(
+        name, F.coalesce(F.col(f"_p_{name}") & F.col(f"_d_{name}"), F.lit(False))
+    ).drop(f"_p_{name}", f"_d_{name}")
+
+
 def summarize(
     star: Star,
     by: Sequence[FilterKey],
@@ -330,14 +355,10 @@ def summarize(
         for kind in plan.uses[ctx]:
             source = {"store_days": "store_days", "quantity": "quantity", "amount": "amount"}[kind]
             pivots.append(F.max(F.when(F.col("_ctx") == i, F.col(source))).alias(plan.column_name(ctx, kind)))
-    for name, i in hit_outputs:
-        pivots.append(F.max(F.when(F.col("_ctx") == i, F.col("hit"))).alias(f"_hit_{name}"))
     wide = facts.groupBy(*cells).agg(*pivots) if cells else facts.agg(*pivots)
-    result = wide.select(
-        *cells,
-        *[expr.alias(name) for name, expr in outputs],
-        *[F.coalesce(F.col(f"_hit_{name}"), F.lit(False)).alias(name) for name, _ in hit_outputs],
-    )
+    result = wide.select(*cells, *[expr.alias(name) for name, expr in outputs])
+    for name, i in hit_outputs:
+        result = _attach_hit(result, name, getattr(router, "flags", {}).get(i))
     any_value = F.lit(False)
     for name, _ in outputs:
         any_value = any_value | F.col(name).isNotNull()

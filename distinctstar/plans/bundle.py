@@ -108,16 +108,25 @@ class LookupBuild:
     """One versioned build of the stored lookups for a source folder and as-of day."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = cal_ops.DEFAULT_AS_OF,
-                 root: str | None = None):
+                 root: str | None = None, sales: DataFrame | None = None, label: str = "lookups",
+                 extra_inputs: tuple[str, ...] = ()):
+        """``sales`` replaces the delivered sale lines (for example a generated dense
+        fact); ``label`` names the folder of the build and ``extra_inputs`` the
+        further source tables whose files identify its version."""
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
         self.sources = Sources(spark, source_dir)
         self.fs = FileSystem(spark)
-        self.root = (root or f"{namespace(spark, source_dir)}/lookups").rstrip("/")
-        fingerprint = self.fs.fingerprint([source_path(source_dir, t) for t in BUNDLE_INPUTS])
+        self._sales = sales
+        self.root = (root or f"{namespace(spark, source_dir)}/{label}").rstrip("/")
+        inputs = BUNDLE_INPUTS + tuple(extra_inputs)
+        fingerprint = self.fs.fingerprint([source_path(source_dir, t) for t in inputs])
         self.version = f"{as_of.isoformat()}-{fingerprint}"
 
+    def sales(self) -> DataFrame:
+        return self._sales if self._sales is not None else self.sources.sales()
+
     # -- locations -----------------------------------------------------------------
     @property
     def version_dir(self) -> str:
@@ -141,9 +150,9 @@ class LookupBuild:
         """Run every unfinished step, then publish the version."""
         src = self.sources
         self._step("calendar", lambda: src.calendar(self.as_of), distribute_by=None)
-        self._step("fact", lambda: dim_ops.split_on_calendar(src.sales(), self.read("calendar"))[0]
+        self._step("fact", lambda: dim_ops.split_on_calendar(self.sales(), self.read("calendar"))[0]
                    .transform(dim_ops.model_fact_columns))
-        self._step("quarantine", lambda: dim_ops.split_on_calendar(src.sales(), self.read("calendar"))[1])
+        self._step("quarantine", lambda: dim_ops.split_on_calendar(self.sales(), self.read("calendar"))[1])
         fact = self.read("fact")
         self._step("product_dimension", lambda: dim_ops.extend_products(src.product_dimension(), fact))
         self._step("store_dimension", lambda: dim_ops.extend_stores(src.store_dimension(), fact))
@@ -217,13 +226,13 @@ _LOOKUP_CACHE: dict[tuple[str, str], Lookups] = {}
 
 
 def current_lookups(spark: SparkSession, source_dir: str,
-                    as_of: dt.date = cal_ops.DEFAULT_AS_OF) -> Lookups:
+                    as_of: dt.date = cal_ops.DEFAULT_AS_OF, build: LookupBuild | None = None) -> Lookups:
     """The published lookups for ``source_dir``, building them first when missing or stale.
 
     The frames of a published version are kept per session, since a version's
     tables never change once published.
     """
-    build = LookupBuild(spark, source_dir, as_of)
+    build = build or LookupBuild(spark, source_dir, as_of)
     if not build.is_current():
         build.build()
     key = (spark.sparkContext.applicationId, build.version_dir)

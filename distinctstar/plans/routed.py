@@ -28,8 +28,9 @@ def mtd() -> dict:
 class RoutedStar:
     """The star over the published lookups, with its router."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, products: DataFrame | None = None):
-        self.lookups: Lookups = current_lookups(spark, source_dir)
+    def __init__(self, spark: SparkSession, source_dir: str, products: DataFrame | None = None,
+                 lookups: Lookups | None = None):
+        self.lookups: Lookups = lookups or current_lookups(spark, source_dir)
         territories = read_source(spark, source_dir, "sales_territories")
         self.star = st.Star(
             fact=self.lookups.fact,
@@ -71,7 +72,7 @@ def store_day_count_routed(spark: SparkSession, source_dir: str) -> DataFrame:
         ["category_code"],
         range_days(lookups.ranges),
         ["date_range_key"],
-    )
+    ).rows
     return out.select(
         "date_range_key", "category_code", F.col("store_days").alias("store_day_count"), "hit"
     )

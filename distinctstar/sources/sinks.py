@@ -74,9 +74,11 @@ class VersionedTable:
         return target
 
     def publish(self, version: str) -> None:
+        """Make a committed version current; publishing the current version again is a no-op."""
         if not self.fs.is_committed(self.version_path(version)):
             raise RuntimeError(f"version {version} of {self.path} is not committed")
-        self.fs.publish_pointer(f"{self.path}/_pointers", version)
+        if self.current_version() != version:
+            self.fs.publish_pointer(f"{self.path}/_pointers", version)
 
     def read(self) -> DataFrame:
         version = self.current_version()
