@@ -256,3 +256,245 @@ FROM days GROUP BY 2
 UNION ALL
 SELECT 'month', monthname(full_date), CAST(MIN(month(full_date)) AS INTEGER) FROM days GROUP BY 2
 """
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the source tables) for the build steps.  Set
+# identity is a sorted list of member keys here, independent of the summaries
+# and hash sums the jobs use.
+
+# Products flattened with their lookups (a CTE named prod).
+PRODUCT_ROWS_SQL = """
+prod AS (
+  SELECT p.product_key, p.product_code, p.product_name, p.finished_goods_flag, p.color, p.model_name,
+         p.product_line, p.size_range, p.safety_stock_level,
+         CAST(COALESCE(s.subcategory_code, 99) AS INTEGER) AS subcategory_code,
+         COALESCE(s.subcategory_name, 'Unknown') AS subcategory,
+         CAST(COALESCE(c.category_code, 99) AS INTEGER) AS category_code,
+         COALESCE(c.category_name, 'Unknown') AS category,
+         CAST(((p.product_key % 77) * (p.product_key % 77) * 100) % 77 AS BIGINT) AS member_checksum
+  FROM products p
+  LEFT JOIN product_subcategories s ON p.subcategory_key = s.subcategory_key
+  LEFT JOIN product_categories c ON s.category_key = c.category_key)
+"""
+
+# The extended product dimension: prod plus one blank member per unknown fact key (a CTE named ext).
+EXTENDED_PRODUCTS_SQL = PRODUCT_ROWS_SQL + """,
+ext AS (
+  SELECT * FROM prod
+  UNION ALL
+  SELECT DISTINCT f.product_key, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+         CAST(((f.product_key % 77) * (f.product_key % 77) * 100) % 77 AS BIGINT)
+  FROM sales_fact f WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_key = f.product_key))
+"""
+
+# Member rows of the 8 rollups under the 4 variants, and each group's sorted member list.
+GROUPS_SQL = EXTENDED_PRODUCTS_SQL + """,
+rollups AS (
+  SELECT product_key, 'All' AS group_type, CAST([] AS VARCHAR[]) AS group_value, color, finished_goods_flag FROM ext
+  UNION ALL SELECT product_key, 'Color', [color], color, finished_goods_flag FROM ext
+  UNION ALL SELECT product_key, 'ModelName', [model_name], color, finished_goods_flag FROM ext
+  UNION ALL SELECT product_key, 'ProductSubcategoryCode', [CAST(subcategory_code AS VARCHAR)], color, finished_goods_flag FROM ext
+  UNION ALL SELECT product_key, 'ProductSubcategory', [subcategory], color, finished_goods_flag FROM ext
+  UNION ALL SELECT product_key, 'ProductCategoryCode', [CAST(category_code AS VARCHAR)], color, finished_goods_flag FROM ext
+  UNION ALL SELECT product_key, 'ProductCategory', [category], color, finished_goods_flag FROM ext
+  UNION ALL SELECT product_key, 'ModelName-Color', [model_name, color], color, finished_goods_flag FROM ext),
+variants AS (
+  SELECT product_key, group_type, 'none' AS variant, group_value FROM rollups
+  UNION ALL SELECT product_key, group_type, 'Greys', group_value FROM rollups WHERE color IN ('Black', 'Grey')
+  UNION ALL SELECT product_key, group_type, 'FinishedGoods', group_value FROM rollups WHERE finished_goods_flag
+  UNION ALL SELECT product_key, group_type, 'Greys-FinishedGoods', group_value FROM rollups
+            WHERE color IN ('Black', 'Grey') AND finished_goods_flag),
+groups AS (
+  SELECT v.group_type, v.variant, v.group_value, list_sort(list(v.product_key)) AS members,
+         COUNT(*) AS member_count, MIN(v.product_key) AS min_member_key, MAX(v.product_key) AS max_member_key,
+         CAST(SUM(v.product_key) AS BIGINT) AS member_key_sum, CAST(SUM(e.member_checksum) AS BIGINT) AS checksum_sum
+  FROM variants v JOIN ext e ON v.product_key = e.product_key
+  GROUP BY v.group_type, v.variant, v.group_value),
+stored_sets AS (SELECT DISTINCT members FROM groups)
+"""
+
+PRODUCT_DIMENSION_SQL = "WITH " + PRODUCT_ROWS_SQL + """
+SELECT * FROM prod
+"""
+
+MEMBER_CHECKSUM_SQL = "WITH " + EXTENDED_PRODUCTS_SQL + """
+SELECT product_key, member_checksum FROM ext
+"""
+
+ROLLUP_MEMBERS_SQL = "WITH " + GROUPS_SQL + """
+SELECT product_key, group_type, group_value, color, finished_goods_flag FROM rollups
+"""
+
+FILTER_VARIANTS_SQL = "WITH " + GROUPS_SQL + """
+SELECT product_key, group_type, variant, group_value FROM variants
+"""
+
+SET_SIGNATURES_SQL = "WITH " + GROUPS_SQL + """
+SELECT v.product_key, v.group_type, v.variant, v.group_value, g.member_count, g.min_member_key,
+       g.max_member_key, g.member_key_sum, g.checksum_sum
+FROM variants v JOIN groups g
+  ON v.group_type = g.group_type AND v.variant = g.variant AND v.group_value IS NOT DISTINCT FROM g.group_value
+"""
+
+SIGNATURE_COMPRESSION_SQL = "WITH " + GROUPS_SQL + """
+SELECT ANY_VALUE(member_count) AS member_count, ANY_VALUE(min_member_key) AS min_member_key,
+       ANY_VALUE(max_member_key) AS max_member_key, ANY_VALUE(member_key_sum) AS member_key_sum,
+       ANY_VALUE(checksum_sum) AS checksum_sum, COUNT(*) AS group_count,
+       list_sort(list(DISTINCT group_type || '/' || variant)) AS group_kinds
+FROM groups GROUP BY members
+"""
+
+SIGNATURE_COLLISION_AUDIT_SQL = "WITH " + GROUPS_SQL + """,
+sets AS (SELECT DISTINCT members, member_count, min_member_key, max_member_key, member_key_sum, checksum_sum FROM groups)
+SELECT member_count, min_member_key, max_member_key, member_key_sum, checksum_sum, COUNT(*) AS distinct_sets
+FROM sets GROUP BY 1, 2, 3, 4, 5 HAVING COUNT(*) > 1
+"""
+
+STORE_DIMENSION_SQL = """
+WITH n AS (SELECT COUNT(*) AS c FROM customer_accounts)
+SELECT a.customer_key + n.c * (r.replica - 1) AS store_key,
+       a.customer_code || CAST(r.replica AS VARCHAR) AS store_number,
+       g.country_name AS country,
+       g.country_code || a.gender AS zone,
+       g.country_code || a.gender || substr(a.first_name, 1, 1) AS district,
+       COALESCE(a.total_children < 4, false) AS same_store_flag,
+       CAST(r.replica AS INTEGER) AS replica
+FROM customer_accounts a
+JOIN geographies g ON a.geography_key = g.geography_key
+CROSS JOIN n
+CROSS JOIN (SELECT * FROM range(1, 4) t(replica)) r
+"""
+
+# The calendar over the sale years with the six flags as of 2018-12-17.
+CALENDAR_SQL = """
+WITH span AS (SELECT MIN(date_key) // 10000 AS y0, MAX(date_key) // 10000 AS y1 FROM sales_fact),
+days AS (
+  SELECT CAST(d AS DATE) AS full_date
+  FROM span, range(make_date(CAST(y0 AS INTEGER), 1, 1), make_date(CAST(y1 AS INTEGER) + 1, 1, 1), INTERVAL 1 DAY) t(d))
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_number_of_week,
+       dayname(full_date) AS day_name, monthname(full_date) AS month_name,
+       CAST(month(full_date) AS INTEGER) AS month_number, CAST(year(full_date) AS INTEGER) AS calendar_year,
+       full_date BETWEEN DATE '2018-01-01' AND DATE '2018-12-17' AS ytd_flag,
+       full_date BETWEEN DATE '2017-01-01' AND DATE '2017-12-17' AS prior_ytd_flag,
+       full_date BETWEEN DATE '2018-12-01' AND DATE '2018-12-17' AS mtd_flag,
+       full_date BETWEEN DATE '2017-12-01' AND DATE '2017-12-17' AS prior_mtd_flag,
+       full_date BETWEEN DATE '2018-09-01' AND DATE '2018-11-30' AS completed_three_months_flag,
+       full_date BETWEEN DATE '2017-09-01' AND DATE '2017-11-30' AS prior_completed_three_months_flag
+FROM days
+"""
+
+# The six flags of every calendar day as of 2018-01-17.
+PERIOD_FLAGS_SQL = """
+WITH span AS (SELECT MIN(date_key) // 10000 AS y0, MAX(date_key) // 10000 AS y1 FROM sales_fact),
+days AS (
+  SELECT CAST(d AS DATE) AS full_date
+  FROM span, range(make_date(CAST(y0 AS INTEGER), 1, 1), make_date(CAST(y1 AS INTEGER) + 1, 1, 1), INTERVAL 1 DAY) t(d))
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key,
+       full_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-17' AS ytd_flag,
+       full_date BETWEEN DATE '2017-01-01' AND DATE '2017-01-17' AS prior_ytd_flag,
+       full_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-17' AS mtd_flag,
+       full_date BETWEEN DATE '2017-01-01' AND DATE '2017-01-17' AS prior_mtd_flag,
+       full_date BETWEEN DATE '2017-10-01' AND DATE '2017-12-31' AS completed_three_months_flag,
+       full_date BETWEEN DATE '2016-10-01' AND DATE '2016-12-31' AS prior_completed_three_months_flag
+FROM days
+"""
+
+NUMBER_SERIES_SQL = """
+WITH span AS (SELECT MIN(date_key) // 10000 AS y0, MAX(date_key) // 10000 AS y1 FROM sales_fact)
+SELECT CAST(n AS BIGINT) AS n
+FROM span, range(1, CAST(date_diff('day', make_date(CAST(y0 AS INTEGER), 1, 1),
+                                   make_date(CAST(y1 AS INTEGER) + 1, 1, 1)) AS BIGINT) + 1) t(n)
+"""
+
+# Day members of the twelve named ranges as of 2018-12-17, before identical ranges collapse.
+RANGE_MEMBERS_SQL = "WITH cal AS (" + CALENDAR_SQL + """)
+SELECT date_key, 'YTD' AS date_range_name FROM cal WHERE ytd_flag
+UNION ALL SELECT date_key, 'PriorYTD' FROM cal WHERE prior_ytd_flag
+UNION ALL SELECT date_key, 'MTD' FROM cal WHERE mtd_flag
+UNION ALL SELECT date_key, 'PriorMTD' FROM cal WHERE prior_mtd_flag
+UNION ALL SELECT date_key, 'CompletedThreeMonths-Total' FROM cal WHERE completed_three_months_flag
+UNION ALL SELECT date_key, 'PriorCompletedThreeMonths-Total' FROM cal WHERE prior_completed_three_months_flag
+UNION ALL SELECT date_key, 'CompletedThreeMonths-' || CAST(12 - month_number AS VARCHAR) FROM cal
+          WHERE completed_three_months_flag
+UNION ALL SELECT date_key, 'PriorCompletedThreeMonths-' || CAST(12 - month_number AS VARCHAR) FROM cal
+          WHERE prior_completed_three_months_flag
+"""
+
+RANKED_MONTH_RANGES_SQL = "WITH cal AS (" + CALENDAR_SQL + """)
+SELECT date_key, CAST(12 - month_number AS INTEGER) AS month_rank,
+       CASE WHEN completed_three_months_flag THEN 'CompletedThreeMonths-' ELSE 'PriorCompletedThreeMonths-' END
+         || CAST(12 - month_number AS VARCHAR) AS date_range_name
+FROM cal WHERE completed_three_months_flag OR prior_completed_three_months_flag
+"""
+
+DATE_RANGES_SQL = "WITH members AS (" + RANGE_MEMBERS_SQL + """),
+per_name AS (
+  SELECT date_range_name, MIN(date_key) AS min_date_key, MAX(date_key) AS max_date_key, COUNT(*) AS day_count
+  FROM members GROUP BY 1),
+ranges AS (
+  SELECT CAST(max_date_key AS BIGINT) * 1000 + day_count AS date_range_key,
+         CAST(min_date_key AS INTEGER) AS min_date_key, CAST(max_date_key AS INTEGER) AS max_date_key,
+         CAST(day_count AS INTEGER) AS day_count, MAX(date_range_name) AS date_range_name
+  FROM per_name GROUP BY min_date_key, max_date_key, day_count)
+"""
+
+DATE_RANGE_DIMENSION_SQL = DATE_RANGES_SQL + "SELECT * FROM ranges"
+
+RANGE_LOOKUP_SQL = DATE_RANGES_SQL + """
+SELECT MAX(min_date_key) AS min_date_key, MAX(max_date_key) AS max_date_key, MAX(date_range_key) AS date_range_key
+FROM ranges WHERE date_range_name = 'PriorMTD'
+"""
+
+COMPOSITE_KEY_SQL = """
+SELECT store_key, date_key, store_key * 100000000 + date_key AS store_date FROM sales_fact
+"""
+
+MODEL_FACT_SQL = """
+SELECT product_key, date_key, store_key, territory_key, order_quantity, extended_amount,
+       store_key * 100000000 + date_key AS store_date
+FROM sales_fact
+WHERE try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') IS NOT NULL
+"""
+
+BLANK_MEMBER_SQL = "WITH stores AS (" + STORE_DIMENSION_SQL + """)
+SELECT DISTINCT 'product' AS dimension, f.product_key AS member_key FROM sales_fact f
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_key = f.product_key)
+UNION ALL
+SELECT DISTINCT 'store', f.store_key FROM sales_fact f
+WHERE NOT EXISTS (SELECT 1 FROM stores s WHERE s.store_key = f.store_key)
+"""
+
+# Stored pre-aggregate by member-set content: (store_key, date_range_key, members, store_day_count).
+PREAGGREGATE_BY_SET_SQL = GROUPS_SQL + """,
+cal AS (""" + CALENDAR_SQL + """),
+ranges AS (""" + DATE_RANGE_DIMENSION_SQL + """),
+range_days AS (
+  SELECT r.date_range_key, c.date_key FROM ranges r JOIN cal c ON c.date_key BETWEEN r.min_date_key AND r.max_date_key),
+set_members AS (SELECT members, unnest(members) AS product_key FROM stored_sets),
+preagg AS (
+  SELECT f.store_key, rd.date_range_key, sm.members, COUNT(DISTINCT f.date_key) AS store_day_count
+  FROM sales_fact f
+  JOIN range_days rd ON f.date_key = rd.date_key
+  JOIN set_members sm ON f.product_key = sm.product_key
+  GROUP BY 1, 2, 3)
+"""
+
+EXTENDED_STORES_SQL = """
+stores AS (""" + STORE_DIMENSION_SQL + """),
+ext_stores AS (
+  SELECT store_key, country, same_store_flag FROM stores
+  UNION ALL
+  SELECT DISTINCT f.store_key, NULL, NULL FROM sales_fact f
+  WHERE NOT EXISTS (SELECT 1 FROM stores s WHERE s.store_key = f.store_key))
+"""
+
+DAILY_LOOKUP_REFRESH_SQL = "WITH " + PREAGGREGATE_BY_SET_SQL + "," + EXTENDED_STORES_SQL + """
+SELECT 'product_dimension' AS table_name, DATE '2018-12-17' AS version, COUNT(*) AS row_count FROM ext
+UNION ALL SELECT 'store_dimension', DATE '2018-12-17', COUNT(*) FROM ext_stores
+UNION ALL SELECT 'signature_dimension', DATE '2018-12-17', COUNT(*) + 1 FROM stored_sets
+UNION ALL SELECT 'signature_bridge', DATE '2018-12-17', COUNT(*) FROM set_members
+UNION ALL SELECT 'date_range_dimension', DATE '2018-12-17', COUNT(*) FROM ranges
+UNION ALL SELECT 'preaggregate', DATE '2018-12-17', COUNT(*) FROM preagg
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from distinctstar.operators import star as st
 from distinctstar.operators.calendar import range_days
 from distinctstar.operators.routing import Lookups, StarRouter, routed_store_days
-from distinctstar.plans import reports
+from distinctstar.plans import builds, reports
 from distinctstar.plans.reports import flag_filter, prior_ytd, ytd
 from distinctstar.plans.bundle import current_lookups, table_rows
 from distinctstar.sources.tables import read_source
@@ -289,3 +289,99 @@ SELECT * FROM (
          (COALESCE(cur_v, 0) - prior_v) / NULLIF(prior_v, 0) AS pct_change
   FROM both_periods) WHERE pct_change IS NOT NULL
 """
+
+_GROUPS = builds.GROUPS_SQL
+_EXT_STORES = builds.EXTENDED_STORES_SQL
+
+ROUTED_HIT_BY_STORE_SQL = "WITH " + _GROUPS + "," + _EXT_STORES + """
+SELECT s.country, e.category_code, COUNT(DISTINCT (f.store_key, f.date_key)) AS store_day_count, TRUE AS hit
+FROM sales_fact f
+JOIN ext_stores s ON f.store_key = s.store_key
+JOIN ext e ON f.product_key = e.product_key
+WHERE s.same_store_flag AND f.date_key BETWEEN 20180101 AND 20181217
+GROUP BY 1, 2
+"""
+
+ROUTED_HIT_MULTISELECT_SQL = "WITH " + _GROUPS + """
+SELECT e.subcategory_code, COUNT(DISTINCT (f.store_key, f.date_key)) AS store_day_count, TRUE AS hit
+FROM sales_fact f JOIN ext e ON f.product_key = e.product_key
+WHERE e.color IN ('Black', 'Grey') AND f.date_key BETWEEN 20180101 AND 20181217
+GROUP BY 1
+"""
+
+ROUTED_MIXED_SQL = """
+SELECT CAST((date_key // 100) % 100 AS INTEGER) AS month_number,
+       COUNT(DISTINCT (store_key, date_key)) AS store_day_count,
+       CAST((date_key // 100) % 100 AS INTEGER) IN (9, 10, 11) AS hit
+FROM sales_fact WHERE date_key BETWEEN 20180101 AND 20181231
+GROUP BY 1
+"""
+
+ROUTED_MISS_PRODUCTS_SQL = "WITH " + _GROUPS + """,
+cells AS (SELECT product_line, list_sort(list(product_key)) AS members FROM ext GROUP BY 1)
+SELECT e.product_line, COUNT(DISTINCT (f.store_key, f.date_key)) AS store_day_count,
+       ANY_VALUE(c.members IN (SELECT members FROM stored_sets)) AS hit
+FROM sales_fact f
+JOIN ext e ON f.product_key = e.product_key
+JOIN cells c ON e.product_line IS NOT DISTINCT FROM c.product_line
+WHERE f.date_key BETWEEN 20180101 AND 20181217
+GROUP BY 1
+"""
+
+STORE_DAY_COUNT_ROUTED_SQL = "WITH " + _GROUPS + """,
+ranges AS (""" + builds.DATE_RANGE_DIMENSION_SQL + """)
+SELECT r.date_range_key, e.category_code, COUNT(DISTINCT (f.store_key, f.date_key)) AS store_day_count, TRUE AS hit
+FROM sales_fact f
+JOIN ranges r ON f.date_key BETWEEN r.min_date_key AND r.max_date_key
+JOIN ext e ON f.product_key = e.product_key
+GROUP BY 1, 2
+"""
+
+
+def _hierarchy_sql(top: str, bottom: str, names: tuple[str, str, str]) -> str:
+    leaf, middle, root = names
+    return "WITH " + _GROUPS + f""",
+levels AS (
+  SELECT product_key, '{leaf}' AS level, {top}, {bottom} FROM ext
+  UNION ALL SELECT product_key, '{middle}', {top}, CAST(NULL AS VARCHAR) FROM ext
+  UNION ALL SELECT product_key, '{root}', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR) FROM ext),
+cells AS (SELECT level, {top}, {bottom}, list_sort(list(product_key)) AS members FROM levels GROUP BY 1, 2, 3)
+SELECT l.level, l.{top}, l.{bottom}, COUNT(DISTINCT (f.store_key, f.date_key)) AS store_day_count,
+       ANY_VALUE(c.members IN (SELECT members FROM stored_sets)) AS hit
+FROM sales_fact f
+JOIN levels l ON f.product_key = l.product_key
+JOIN cells c ON l.level = c.level AND l.{top} IS NOT DISTINCT FROM c.{top} AND l.{bottom} IS NOT DISTINCT FROM c.{bottom}
+WHERE f.date_key BETWEEN 20180101 AND 20181217
+GROUP BY 1, 2, 3
+"""
+
+
+HIERARCHY_CATEGORIES_SQL = _hierarchy_sql("category", "subcategory", ("subcategory", "category", "all"))
+HIERARCHY_MODEL_COLORS_SQL = _hierarchy_sql("color", "model_name", ("model", "color", "all"))
+
+YOY_DASHBOARD_SQL = "WITH " + _GROUPS + "," + _EXT_STORES + """,
+rows AS (
+  SELECT e.category_code, s.country, f.store_key, f.date_key, f.extended_amount,
+         f.date_key BETWEEN 20180101 AND 20181217 AS cur, f.date_key BETWEEN 20170101 AND 20171217 AS prior
+  FROM sales_fact f
+  JOIN ext e ON f.product_key = e.product_key
+  JOIN ext_stores s ON f.store_key = s.store_key
+  WHERE f.date_key BETWEEN 20170101 AND 20181217),
+cells AS (
+  SELECT category_code, country,
+         NULLIF(COUNT(DISTINCT CASE WHEN cur THEN (store_key, date_key) END), 0) AS cur_store_days,
+         NULLIF(COUNT(DISTINCT CASE WHEN prior THEN (store_key, date_key) END), 0) AS prior_store_days,
+         SUM(CASE WHEN cur THEN extended_amount END) AS cur_amount,
+         SUM(CASE WHEN prior THEN extended_amount END) AS prior_amount
+  FROM rows WHERE cur OR prior GROUP BY 1, 2),
+per AS (
+  SELECT *, CAST(cur_amount AS DOUBLE) / cur_store_days AS cur_per_store_day,
+         CAST(prior_amount AS DOUBLE) / prior_store_days AS prior_per_store_day FROM cells)
+SELECT category_code, country, cur_store_days, prior_store_days, cur_amount, prior_amount,
+       cur_per_store_day, prior_per_store_day,
+       CASE WHEN cur_per_store_day IS NULL AND prior_per_store_day IS NULL THEN NULL
+            ELSE COALESCE(cur_per_store_day, 0) - COALESCE(prior_per_store_day, 0) END AS delta,
+       (COALESCE(cur_per_store_day, 0) - prior_per_store_day) / NULLIF(prior_per_store_day, 0) AS pct_change,
+       TRUE AS cur_hit, TRUE AS prior_hit
+FROM per
+"""
