@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from distinctstar.operators import calendar as cal_ops
 from distinctstar.operators import dimensions as dim_ops
 from distinctstar.operators.preaggregate import preaggregate
+from distinctstar.plans import builds
 from distinctstar.plans.bundle import LookupBuild, Sources, current_lookups
-from distinctstar.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from distinctstar.sources.schemas import NOT_NULL, SOURCE_SCHEMAS, SOURCE_TABLES, UNIQUE_FIRST_COLUMN
 from distinctstar.sources.sinks import VersionedTable, load, materialize
 from distinctstar.sources.tables import breaking_rows, check_stored_schema, read_source, source_path
 from distinctstar.workspace import FileSystem, namespace
@@ -328,3 +329,77 @@ LEFT JOIN customer_accounts a ON c.store_key = a.customer_key
 LEFT JOIN sales_territories t ON c.territory_key = t.territory_key
 GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the source tables).
+
+def _breaks(table: str, not_null: tuple[str, ...], unique: bool, key: str) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in not_null) or "FALSE"
+    repeated = (
+        f"{key} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)"
+        if unique else "FALSE"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, COUNT(*) AS rows_read, "
+        f"COUNT(*) FILTER (WHERE {nulls} OR {repeated}) AS rows_breaking FROM {table}"
+    )
+
+
+def _source_import_sql() -> str:
+    parts = [
+        _breaks(name, NOT_NULL.get(name, ()), name in UNIQUE_FIRST_COLUMN, SOURCE_SCHEMAS[name].names[0])
+        for name in SOURCE_TABLES
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_IMPORT_SQL = _source_import_sql()
+
+TABLE_RELOAD_SQL = "SELECT * FROM sales_fact"
+
+TABLE_MATERIALIZE_SQL = builds.PRODUCT_DIMENSION_SQL
+
+PREAGG_SIZE_REPORT_SQL = "WITH " + builds.PREAGGREGATE_BY_SET_SQL + """,
+sizes AS (
+  SELECT date_range_key, COUNT(*) AS preagg_rows, COUNT(DISTINCT store_key) AS stores,
+         COUNT(DISTINCT members) AS signatures
+  FROM preagg GROUP BY 1),
+fact_rows AS (
+  SELECT rd.date_range_key, COUNT(*) AS fact_rows FROM sales_fact f JOIN range_days rd ON f.date_key = rd.date_key
+  GROUP BY 1)
+SELECT r.date_range_key, COALESCE(s.preagg_rows, 0) AS preagg_rows, COALESCE(s.stores, 0) AS stores,
+       COALESCE(s.signatures, 0) AS signatures, COALESCE(fr.fact_rows, 0) AS fact_rows,
+       CAST(COALESCE(s.preagg_rows, 0) AS DOUBLE) / NULLIF(fr.fact_rows, 0) AS rows_ratio
+FROM ranges r
+LEFT JOIN sizes s ON r.date_range_key = s.date_range_key
+LEFT JOIN fact_rows fr ON r.date_range_key = fr.date_range_key
+"""
+
+ROUTED_DIRECT_AUDIT_SQL = "WITH " + builds.PREAGGREGATE_BY_SET_SQL + """
+SELECT r.date_range_key, COUNT(p.store_key) AS rows_checked, CAST(0 AS BIGINT) AS mismatches
+FROM ranges r LEFT JOIN preagg p ON r.date_range_key = p.date_range_key
+GROUP BY 1
+"""
+
+PREAGG_PARTITION_REFRESH_SQL = "WITH " + builds.PREAGGREGATE_BY_SET_SQL + """
+SELECT r.date_range_key, COUNT(p.store_key) AS rows_written
+FROM ranges r LEFT JOIN preagg p ON r.date_range_key = p.date_range_key
+GROUP BY 1
+"""
+
+LATE_SALES_MERGE_SQL = "WITH " + builds.PREAGGREGATE_BY_SET_SQL + """,
+late AS (SELECT * FROM sales_fact WHERE loaded_at >= TIMESTAMP '2018-12-17 00:00:00'),
+early AS (SELECT * FROM sales_fact WHERE loaded_at < TIMESTAMP '2018-12-17 00:00:00'),
+new_members AS (
+  SELECT DISTINCT product_key FROM late
+  WHERE product_key NOT IN (SELECT product_key FROM products)
+    AND product_key NOT IN (SELECT product_key FROM early)),
+touched AS (SELECT DISTINCT rd.date_range_key FROM late l JOIN range_days rd ON l.date_key = rd.date_key)
+SELECT r.date_range_key,
+       (SELECT COUNT(*) FROM new_members) > 0 OR r.date_range_key IN (SELECT date_range_key FROM touched)
+         AS refreshed,
+       COUNT(p.store_key) AS rows_after
+FROM ranges r LEFT JOIN preagg p ON r.date_range_key = p.date_range_key
+GROUP BY r.date_range_key
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from distinctstar.operators import calendar as cal_ops
 from distinctstar.operators import dimensions as dim_ops
+from distinctstar.plans.builds import MODEL_FACT_SQL
 from distinctstar.plans.bundle import Sources, current_lookups
 from distinctstar.sources.schemas import SOURCE_SCHEMAS
 from distinctstar.sources.sinks import materialize
@@ -107,3 +108,7 @@ def store_days_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("store_key", "date_range_key", "signature_key")
         .agg(F.count(F.lit(1)).alias("store_day_count"))
     )
+
+
+# Reference SQL: once the whole table has streamed, the fact equals the batch model fact.
+SALES_INGEST_STREAM_SQL = MODEL_FACT_SQL
