@@ -123,6 +123,7 @@ class RoutedCounts:
     rows: DataFrame
     product_flags: DataFrame
     date_flags: DataFrame
+    date_cell_hits: list | None = None
 
 
 def routed_store_days(
@@ -159,15 +160,18 @@ def routed_store_days(
     cell_keys = ["_pcell", "_dcell"] + (["_scell"] if scells is not None else [])
     parts = []
 
-    # one small job over the two cell tables decides which branches the plan needs
-    no_ranges = F.lit(None).cast("array<bigint>")
+    # One small job over the two cell tables decides which branches the plan
+    # needs.  It also brings back each date cell's match: date cells come from
+    # the calendar, so there are at most as many as days times contexts.
+    date_cell_type = dcells.schema["_dcell"].dataType.simpleString()
     flags = {
         r["side"]: r
         for r in pmatch.agg(
             F.lit("p").alias("side"),
             F.max(F.col("p_hit").cast("int")).alias("any_hit"),
             F.max((~F.col("p_hit")).cast("int")).alias("any_miss"),
-            no_ranges.alias("hit_ranges"),
+            F.lit(None).cast("array<bigint>").alias("hit_ranges"),
+            F.lit(None).cast(f"array<struct<_dcell:{date_cell_type},d_hit:boolean>>").alias("cells"),
         )
         .unionByName(
             dmatch.agg(
@@ -175,6 +179,7 @@ def routed_store_days(
                 F.max(F.col("d_hit").cast("int")).alias("any_hit"),
                 F.max((~F.col("d_hit")).cast("int")).alias("any_miss"),
                 F.collect_set(F.when(F.col("d_hit"), F.col("date_range_key"))).alias("hit_ranges"),
+                F.collect_list(F.struct("_dcell", "d_hit")).alias("cells"),
             )
         )
         .collect()
@@ -247,6 +252,7 @@ def routed_store_days(
         rows=out.select(*unpack, "store_days", "hit"),
         product_flags=pmatch.select(*[F.col(f"_pcell.{c}").alias(c) for c in product_columns], "p_hit"),
         date_flags=dmatch.select(*[F.col(f"_dcell.{c}").alias(c) for c in date_columns], "d_hit"),
+        date_cell_hits=[(cell["_dcell"].asDict(), cell["d_hit"]) for cell in (d_flags["cells"] or [])],
     )
 
 
@@ -262,7 +268,7 @@ class StarRouter:
         self.lookups = lookups
         self.territories = territories
         self.products = products if products is not None else lookups.products
-        self.flags: dict[int, tuple[DataFrame, DataFrame, list[str], list[str]]] = {}
+        self.flags: dict[int, tuple[DataFrame, DataFrame, list[str], list[str], bool]] = {}
 
     def __call__(self, rest_filters, days: DataFrame, by, contexts: Sequence[int] = ()) -> DataFrame:
         product_by = [c for d, c in by if d == "product"]
@@ -298,12 +304,19 @@ class StarRouter:
         )
         if other_by:
             raise ValueError("routed store days cannot group by a dimension outside the stored grain")
+        date_only_ctx = [c for c in date_by if c != "_ctx"] == []
         for ctx in contexts:
+            if date_only_ctx:
+                hits = [hit for cell, hit in result.date_cell_hits if cell["_ctx"] == ctx]
+                date_flags = bool(hits and hits[0])
+            else:
+                date_flags = result.date_flags.where(F.col("_ctx") == ctx).drop("_ctx")
             self.flags[int(ctx)] = (
                 result.product_flags,
-                result.date_flags.where(F.col("_ctx") == ctx).drop("_ctx"),
+                date_flags,
                 product_by,
                 [c for c in date_by if c != "_ctx"],
+                self.lookups.bounded("product_dimension"),
             )
         return result.rows
 

@@ -149,9 +149,6 @@ class Measure:
         return Measure(name, self.kind, self.inputs, self.expression, self.filters, self.routed)
 
 
-BASE_KINDS = ("store_days", "quantity", "amount")
-
-
 def store_days(routed: bool = False) -> Measure:
     return Measure("store_day_count", "store_days", routed=routed)
 
@@ -302,8 +299,15 @@ def long_form(
     return out
 
 
-def _attach_flag(df: DataFrame, flags: DataFrame, columns: Sequence[str], flag: str, alias: str) -> DataFrame:
-    """Add ``flags[flag]`` as ``alias``, matching cells null-safely on ``columns``."""
+def _attach_flag(df: DataFrame, flags: DataFrame, columns: Sequence[str], flag: str, alias: str,
+                 bounded: bool) -> DataFrame:
+    """Add ``flags[flag]`` as ``alias``, matching cells null-safely on ``columns``.
+
+    ``bounded`` says the flag table has a checked size and may be broadcast.
+    ``flags`` may also be a plain boolean known on the driver.
+    """
+    if isinstance(flags, bool):
+        return df.withColumn(alias, F.lit(flags))
     if not columns:
         row = flags.select(F.max(F.col(flag).cast("int")).alias("v")).first()
         return df.withColumn(alias, F.lit(bool(row["v"])) if row["v"] is not None else F.lit(None).cast("boolean"))
@@ -312,16 +316,17 @@ def _attach_flag(df: DataFrame, flags: DataFrame, columns: Sequence[str], flag:
     for c in columns:
         part = df[c].eqNullSafe(renamed[f"_f_{c}"])
         condition = part if condition is None else condition & part
-    return df.join(F.broadcast(renamed), condition, "left").drop(*[f"_f_{c}" for c in columns])
+    side = F.broadcast(renamed) if bounded else renamed
+    return df.join(side, condition, "left").drop(*[f"_f_{c}" for c in columns])
 
 
 def _attach_hit(df: DataFrame, name: str, flags) -> DataFrame:
     """The hit flag of a routed context: both the product and the date cell matched."""
     if flags is None:
         return df.withColumn(name, F.lit(False))
-    product_flags, date_flags, product_columns, date_columns = flags
-    df = _attach_flag(df, product_flags, product_columns, "p_hit", f"_p_{name}")
-    df = _attach_flag(df, date_flags, date_columns, "d_hit", f"_d_{name}")
+    product_flags, date_flags, product_columns, date_columns, products_bounded = flags
+    df = _attach_flag(df, product_flags, product_columns, "p_hit", f"_p_{name}", products_bounded)
+    df = _attach_flag(df, date_flags, date_columns, "d_hit", f"_d_{name}", True)
     return df.withColumn(
         name, F.coalesce(F.col(f"_p_{name}") & F.col(f"_d_{name}"), F.lit(False))
     ).drop(f"_p_{name}", f"_d_{name}")

@@ -36,8 +36,8 @@ BUNDLE_INPUTS = (
     "geographies",
 )
 
-# Tables published by one build, in build order; the first four are helpers of the last six.
-HELPER_TABLES = ("calendar", "fact", "quarantine", "signature_groups")
+# Tables published by one build; the build also keeps its calendar, model fact,
+# quarantine and group-to-signature map next to them.
 PUBLISHED_TABLES = (
     "product_dimension",
     "store_dimension",
@@ -258,7 +258,3 @@ def published_row_counts(build: LookupBuild) -> DataFrame:
 def signature_members(products: DataFrame) -> DataFrame:
     """Member rows of every group, with checksums, over a product dimension."""
     return sig_ops.group_members(sig_ops.filter_variants(sig_ops.rollup_members(products)), products)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

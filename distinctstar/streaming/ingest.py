@@ -42,6 +42,23 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def committed_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Union of the batch folders below ``path`` whose write was committed."""
+    fs = FileSystem(spark)
+    folders = [f"{path}/{name}" for name in fs.list_dirs(path) if name.startswith("batch=")]
+    done = [folder for folder in folders if fs.is_committed(folder)]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*done)
+
+
+FACT_SCHEMA = (
+    "product_key bigint, date_key int, store_key bigint, territory_key bigint, "
+    "order_quantity bigint, extended_amount decimal(19,4), store_date bigint"
+)
+TRIPLE_SCHEMA = "store_key bigint, date_key int, signature_key bigint"
+
+
 def _root(spark: SparkSession, source_dir: str, job: str) -> str:
     token = FileSystem(spark).fingerprint([source_path(source_dir, "sales_fact")])
     return f"{namespace(spark, source_dir)}/streams/{job}/{token}"
@@ -63,7 +80,7 @@ def sales_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
             materialize(dim_ops.model_fact_columns(on), fact_path)
 
     _run(sales_stream(spark, source_dir), write_batch, f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/fact").select(*dim_ops.MODEL_FACT_COLUMNS)
+    return committed_batches(spark, f"{root}/fact", FACT_SCHEMA).select(*dim_ops.MODEL_FACT_COLUMNS)
 
 
 def store_days_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,13 +113,12 @@ def store_days_stream(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("store_key", "date_key", "signature_key")
             .distinct()
         )
-        if fs.exists(state_path):
-            seen = spark.read.parquet(state_path).select("store_key", "date_key", "signature_key")
-            triples = triples.join(seen, ["store_key", "date_key", "signature_key"], "left_anti")
+        seen = committed_batches(spark, state_path, TRIPLE_SCHEMA)
+        triples = triples.join(seen, ["store_key", "date_key", "signature_key"], "left_anti")
         materialize(triples, target)
 
     _run(sales_stream(spark, source_dir), update, f"{root}/_checkpoint")
-    state = spark.read.parquet(state_path).select("store_key", "date_key", "signature_key")
+    state = committed_batches(spark, state_path, TRIPLE_SCHEMA)
     return (
         state.join(F.broadcast(days), "date_key")
         .groupBy("store_key", "date_range_key", "signature_key")

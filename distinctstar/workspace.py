@@ -44,11 +44,6 @@ def namespace(spark: SparkSession, source_dir: str) -> str:
     return f"{checkpoint_root(spark)}/{PACKAGE_FOLDER}/{digest}"
 
 
-def scratch_path(spark: SparkSession, source_dir: str, label: str) -> str:
-    """A fresh folder for one run, never shared with another run."""
-    return f"{namespace(spark, source_dir)}/runs/{label}-{uuid.uuid4().hex[:12]}"
-
-
 class FileSystem:
     """Thin access to the Hadoop file system behind a path, for markers and pointers."""
 
@@ -129,12 +124,6 @@ class FileSystem:
             status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()
         )
 
-    def delete_own(self, path: str) -> None:
-        """Remove a folder this library created in the same run."""
-        fs, jpath = self._fs(path)
-        if fs.exists(jpath):
-            fs.delete(jpath, True)
-
     def fingerprint(self, paths: list[str]) -> str:
         """Digest of the sizes and modification times of input files."""
         parts = []

@@ -74,3 +74,9 @@ def test_amplified_fact_uplift_is_exact(spark, sf0001):
     assert dense.count() == orders * 3 * 2191
     sample = dense.where((F.col("date_key") > 20180000) & (F.col("product_key") > 376)).limit(1000).collect()
     assert all(r["extended_amount"] is not None for r in sample)
+
+
+def test_stream_restart_writes_nothing_twice(spark, sf001):
+    first = ingest.sales_ingest_stream(spark, sf001).count()
+    again = ingest.sales_ingest_stream(spark, sf001).count()
+    assert first == again == Sources(spark, sf001).sales().count()
