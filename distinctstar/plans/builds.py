@@ -252,7 +252,7 @@ SELECT 'month', monthname(full_date), CAST(MIN(month(full_date)) AS INTEGER) FRO
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the source tables) for the build steps.  Set
+# Oracle SQL (DuckDB over the source tables) for the build steps.  Set
 # identity is a sorted list of member keys here, independent of the summaries
 # and hash sums the jobs use.
 

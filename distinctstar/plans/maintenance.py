@@ -332,7 +332,7 @@ GROUP BY 1
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the source tables).
+# Oracle SQL (DuckDB over the source tables).
 
 def _breaks(table: str, not_null: tuple[str, ...], unique: bool, key: str) -> str:
     nulls = " OR ".join(f"{c} IS NULL" for c in not_null) or "FALSE"

@@ -218,7 +218,7 @@ def yoy_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL for the routed reports: the direct definitions, independent of routing.
+# Oracle SQL for the routed reports: the direct definitions, independent of routing.
 _SUBCATEGORY_SQL = """
 WITH pd AS (
   SELECT p.product_key, COALESCE(s.subcategory_code, 99) AS subcategory_code
@@ -280,7 +280,7 @@ WHERE f.date_key BETWEEN 20180101 AND 20180630
 GROUP BY 1
 """
 
-# Routed year-over-year values equal the direct ones, so their reference SQL is the same.
+# Routed year-over-year values equal the direct ones, so their oracle SQL is the same.
 AMOUNT_PER_STORE_DAY_DELTA_ROUTED_SQL = reports.AMOUNT_PER_STORE_DAY_DELTA_SQL
 
 AMOUNT_PER_STORE_DAY_PCT_CHANGE_ROUTED_SQL = reports.SUBCATEGORY_PERIODS_SQL + """

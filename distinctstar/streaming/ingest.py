@@ -126,5 +126,5 @@ def store_days_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL: once the whole table has streamed, the fact equals the batch model fact.
+# Oracle SQL: once the whole table has streamed, the fact equals the batch model fact.
 SALES_INGEST_STREAM_SQL = MODEL_FACT_SQL
