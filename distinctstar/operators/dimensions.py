@@ -93,14 +93,18 @@ def product_dimension(
     )
 
 
-def store_dimension(accounts: DataFrame, geographies: DataFrame, replicas: int = 3) -> DataFrame:
+def store_dimension(
+    accounts: DataFrame, geographies: DataFrame, replicas: int = 3, account_count: int | None = None
+) -> DataFrame:
     """Stores derived from customer accounts: ``replicas`` stores per account with a geography.
 
     ``store_key = customer_key + C × (n − 1)`` where C counts all accounts, so
     the replicas never collide.  Text parts are joined without separators and a
-    null part makes the whole text null.
+    null part makes the whole text null.  ``account_count`` is C when already
+    known; otherwise it is counted.
     """
-    account_count = accounts.count()
+    if account_count is None:
+        account_count = accounts.count()
     geo = geographies.select("geography_key", "country_name", "country_code")
     placed = accounts.join(F.broadcast(geo), "geography_key", "inner")
     replicated = placed.withColumn(

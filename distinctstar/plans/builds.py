@@ -17,7 +17,14 @@ from distinctstar.operators import calendar as cal_ops
 from distinctstar.operators import dimensions as dim_ops
 from distinctstar.operators import signatures as sig_ops
 from distinctstar.operators.preaggregate import preaggregate
-from distinctstar.plans.bundle import LookupBuild, Sources, current_lookups, published_row_counts, sale_years
+from distinctstar.plans.bundle import (
+    LookupBuild,
+    Sources,
+    current_lookups,
+    published_row_counts,
+    sale_years,
+    table_rows,
+)
 from distinctstar.sources.sinks import VersionedTable
 from distinctstar.workspace import FileSystem, namespace
 
@@ -153,7 +160,7 @@ def fact_amplify(spark: SparkSession, source_dir: str) -> DataFrame:
     """Web order lines multiplied into a dense demo fact over the whole calendar, written as a table."""
     src = Sources(spark, source_dir)
     first, last = sale_years(spark, source_dir)
-    accounts = src.table("customer_accounts").count()
+    accounts = table_rows(spark, source_dir, "customer_accounts")
     dense = dim_ops.amplify_fact(src.table("web_orders"), accounts, first, last)
     version = _fingerprint(spark, source_dir, "web_orders", "customer_accounts", "sales_fact")
     return _publish(spark, source_dir, "amplified_fact", dense, version)

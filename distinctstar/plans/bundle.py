@@ -66,7 +66,11 @@ class Sources:
         )
 
     def store_dimension(self) -> DataFrame:
-        return dim_ops.store_dimension(self.table("customer_accounts"), self.table("geographies"))
+        return dim_ops.store_dimension(
+            self.table("customer_accounts"),
+            self.table("geographies"),
+            account_count=table_rows(self.spark, self.source_dir, "customer_accounts"),
+        )
 
     def calendar(self, as_of: dt.date = cal_ops.DEFAULT_AS_OF) -> DataFrame:
         first, last = sale_years(self.spark, self.source_dir)
