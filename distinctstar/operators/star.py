@@ -52,6 +52,7 @@ class Star:
     stores: DataFrame | None = None
     territories: DataFrame | None = None
     row_counts: dict[str, int] = field(default_factory=dict)
+    token: str | None = None
 
     def bounded(self, name: str) -> bool:
         return name == "date" or self.row_counts.get(name, BROADCAST_ROW_LIMIT + 1) <= BROADCAST_ROW_LIMIT
@@ -94,7 +95,10 @@ class Star:
                 table = table.where(predicate)
             wanted = [c for d, c in attributes if d == dim]
             if dim == "date" and dim_filters:
-                out = _restrict_days(out, table, fact_key)
+                key = None
+                if self.token is not None:
+                    key = (self.token, _signature({k: v for k, v in filters.items() if k[0] == "date"}))
+                out = _restrict_days(out, table, fact_key, key)
             if wanted:
                 side = table.select(F.col(dim_key).alias(fact_key), *wanted)
                 out = out.join(side, fact_key, "inner" if dim_filters else "left")
@@ -103,12 +107,25 @@ class Star:
         return out
 
 
-def _restrict_days(fact: DataFrame, days: DataFrame, fact_key: str) -> DataFrame:
-    """Add the first and last selected day as a literal range filter on the fact."""
-    bounds = days.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+_BOUNDS_CACHE: dict[tuple, tuple[int | None, int | None]] = {}
+
+
+def _restrict_days(fact: DataFrame, days: DataFrame, fact_key: str, cache_key: tuple | None = None) -> DataFrame:
+    """Add the first and last selected day as a literal range filter on the fact.
+
+    The bounds are two scalars of a calendar-sized table; ``cache_key`` names
+    the calendar and filters they came from, so a session computes them once.
+    """
+    if cache_key is not None and cache_key in _BOUNDS_CACHE:
+        lo, hi = _BOUNDS_CACHE[cache_key]
+    else:
+        bounds = days.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi")).first()
+        lo, hi = (None, None) if bounds is None else (bounds["lo"], bounds["hi"])
+        if cache_key is not None:
+            _BOUNDS_CACHE[cache_key] = (lo, hi)
+    if lo is None:
         return fact.where(F.lit(False))
-    return fact.where(F.col(fact_key).between(int(bounds["lo"]), int(bounds["hi"])))
+    return fact.where(F.col(fact_key).between(int(lo), int(hi)))
 
 
 def merge_filters(outer: Filters, inner: Filters) -> dict[FilterKey, Column]:
@@ -274,7 +291,10 @@ def long_form(
         ]
         need_sums = any(k in ("quantity", "amount") for s in members for k in plan.uses[s])
         if direct_ctx or need_sums:
-            rows = _restrict_days(star.rows(rest, other_by), days, "date_key")
+            key = None
+            if star.token is not None:
+                key = (star.token, tuple(_signature(plan.contexts[sig].calendar_part()) for sig in members))
+            rows = _restrict_days(star.rows(rest, other_by), days, "date_key", key)
             rows = rows.join(F.broadcast(days), "date_key")
             aggs = [
                 F.sum("order_quantity").alias("quantity"),

@@ -9,6 +9,7 @@ extended dimensions.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from distinctstar.functions.keys import blank_subtract, relative_change, safe_divide
 from distinctstar.operators import star as st
 from distinctstar.plans.bundle import Sources, table_rows
+from distinctstar.sources.tables import source_path
+from distinctstar.workspace import FileSystem
 
 def flag_filter(flag: str) -> dict:
     """Filter context selecting the calendar days where ``flag`` is true."""
@@ -31,9 +34,23 @@ def prior_ytd() -> dict:
     return flag_filter("prior_ytd_flag")
 
 
+_STAR_CACHE: dict[tuple, st.Star] = {}
+
+# Source tables a direct star reads; their files identify its version.
+STAR_INPUTS = (
+    "sales_fact", "products", "product_subcategories", "product_categories",
+    "customer_accounts", "geographies", "sales_territories",
+)
+
+
 def direct_star(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> st.Star:
+    """The star over the source tables; its plans are kept per session and input version."""
+    version = FileSystem(spark).fingerprint([source_path(source_dir, t) for t in STAR_INPUTS])
+    key = (spark.sparkContext.applicationId, source_dir, as_of, version)
+    if key in _STAR_CACHE:
+        return _STAR_CACHE[key]
     src = Sources(spark, source_dir)
-    return st.Star(
+    star = st.Star(
         fact=src.model_fact(),
         products=src.product_dimension(),
         calendar=src.calendar(as_of) if as_of else src.calendar(),
@@ -44,7 +61,10 @@ def direct_star(spark: SparkSession, source_dir: str, as_of: dt.date | None = No
             "store": 3 * table_rows(spark, source_dir, "customer_accounts"),
             "territory": table_rows(spark, source_dir, "sales_territories"),
         },
+        token=f"{source_dir}|{as_of}|{version}",
     )
+    _STAR_CACHE[key] = star
+    return star
 
 
 def _store_days_by(star: st.Star, by, filters) -> DataFrame:
@@ -362,7 +382,7 @@ def star_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     territories = star.territories.join(
         F.broadcast(group_of_one), F.col("territory_group") == F.col("_group"), "left_semi"
     )
-    star.territories = territories
+    star = dataclasses.replace(star, territories=territories)
     filters = {
         ("product", "category_code"): F.col("category_code") == 1,
         ("date", "month_number"): F.col("month_number") == 12,
