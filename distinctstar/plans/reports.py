@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distinctstar.functions.keys import blank_subtract, relative_change, safe_divide
+from distinctstar.functions.keys import safe_divide
 from distinctstar.operators import star as st
 from distinctstar.plans.bundle import Sources, table_rows
 from distinctstar.sources.tables import source_path
