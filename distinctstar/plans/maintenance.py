@@ -81,11 +81,11 @@ def table_reload(spark: SparkSession, source_dir: str) -> DataFrame:
 class RangePartitions:
     """The pre-aggregate stored as one replaceable folder per date range.
 
-    Each refresh writes the ranges it rebuilds into folders of its own run; a
-    manifest maps every range key to its current folder and is switched
-    atomically after all ranges of the run are committed.  A stopped run,
-    started again with the same inputs, finds its committed ranges and writes
-    only the others.
+    A refresh computes all the ranges it rebuilds in one pass over the fact and
+    writes them, partitioned by range, into a folder of its own run; a manifest
+    maps every range key to its current folder and is switched atomically once
+    the run is committed.  A stopped run, started again with the same inputs,
+    finds its committed output and does not write it again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -98,14 +98,18 @@ class RangePartitions:
         return json.loads(text) if text else {"lookup_version": None, "ranges": {}}
 
     def read(self) -> DataFrame:
-        paths = [p for p in self.manifest()["ranges"].values() if p]
-        schema = "store_key bigint, signature_key bigint, store_day_count bigint, date_range_key bigint"
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
-        return stored.select(
-            "store_key", "signature_key", "store_day_count", F.col("date_range_key").cast("long")
-        )
+        schema = "store_key bigint, signature_key bigint, store_day_count bigint"
+        parts = [
+            self.spark.read.schema(schema).parquet(path).withColumn("date_range_key", F.lit(int(key)).cast("long"))
+            for key, path in sorted(self.manifest()["ranges"].items())
+            if path
+        ]
+        if not parts:
+            return self.spark.createDataFrame([], schema + ", date_range_key bigint")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def refresh(self, fact: DataFrame, bridge: DataFrame, ranges: DataFrame, lookup_version: str,
                 keys: list[int] | None = None) -> list[int]:
@@ -116,18 +120,19 @@ class RangePartitions:
             keys = defined
         keys = sorted(k for k in set(int(k) for k in keys) if k in defined)
         run = hashlib.sha1(json.dumps([lookup_version, keys, self._fact_token(fact)]).encode()).hexdigest()[:16]
-        paths = {}
-        for key in keys:
-            path = f"{self.root}/data/date_range_key={key}/run={run}"
-            if not self.fs.is_committed(path):
-                rows = preaggregate(fact, bridge, ranges, range_keys=[key]).drop("date_range_key")
-                materialize(rows, path, sort_within=["signature_key", "store_key"])
-            paths[str(key)] = path
+        run_path = f"{self.root}/data/run={run}"
+        if keys and not self.fs.is_committed(run_path):
+            rows = preaggregate(fact, bridge, ranges, range_keys=keys)
+            materialize(rows, run_path, partition_by=["date_range_key"], sort_within=["signature_key", "store_key"])
+        written = set(
+            int(name.split("=", 1)[1]) for name in self.fs.list_dirs(run_path) if name.startswith("date_range_key=")
+        ) if keys else set()
+        paths = {str(k): (f"{run_path}/date_range_key={k}" if k in written else None) for k in keys}
         kept = {k: v for k, v in current["ranges"].items() if int(k) in defined and int(k) not in keys}
         kept.update(paths)
-        self.fs.publish_pointer(
-            f"{self.root}/_manifests", json.dumps({"lookup_version": lookup_version, "ranges": kept})
-        )
+        manifest = {"lookup_version": lookup_version, "ranges": kept}
+        if manifest != current:
+            self.fs.publish_pointer(f"{self.root}/_manifests", json.dumps(manifest))
         return keys
 
     def _fact_token(self, fact: DataFrame) -> str:
