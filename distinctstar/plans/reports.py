@@ -484,13 +484,23 @@ WHERE date_key BETWEEN 20180901 AND 20181130 AND store_key IN (11007, 11010, 110
 
 
 def hierarchy_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store days and amount at the month, year and all levels, each counted afresh."""
+    """Store days and amount at the month, year and all levels, each counted afresh.
+
+    The fact is first reduced to distinct (year, month, store day) rows with
+    their amounts.  A store day lies in exactly one month and year, so at every
+    level the number of these rows is that level's distinct store days, and
+    the rollup over them is small: the distinct count runs once, with partial
+    aggregation, instead of once per level.
+    """
     star = direct_star(spark, source_dir)
     rows = star.rows({}, [("date", "calendar_year"), ("date", "month_number")])
-    rolled = rows.rollup("calendar_year", "month_number").agg(
+    store_days = rows.groupBy("calendar_year", "month_number", "store_date").agg(
+        F.sum("extended_amount").alias("_amount")
+    )
+    rolled = store_days.rollup("calendar_year", "month_number").agg(
         F.grouping_id().alias("_level"),
-        F.count_distinct("store_date").alias("store_day_count"),
-        F.sum("extended_amount").cast("decimal(29,4)").alias("sales_amount"),
+        F.count(F.lit(1)).alias("store_day_count"),
+        F.sum("_amount").cast("decimal(29,4)").alias("sales_amount"),
     )
     level = F.when(F.col("_level") == 0, "month").when(F.col("_level") == 1, "year").otherwise("all")
     return rolled.where(F.col("calendar_year").isNotNull() | (F.col("_level") == 3)).select(
