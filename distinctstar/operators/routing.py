@@ -62,20 +62,23 @@ def match_products(lookups: Lookups, cells: DataFrame, empty_matches: bool = Fal
     ``cells`` holds ``_pcell`` and ``product_key``.  With ``empty_matches`` a cell
     listed with no members (null ``product_key``) matches the empty signature.
     """
+    def sized(df: DataFrame, table: str) -> DataFrame:
+        return F.broadcast(df) if lookups.bounded(table) else df
+
     members = cells.where(F.col("product_key").isNotNull()).join(
-        lookups.products.select("product_key", "member_checksum"), "product_key"
+        sized(lookups.products.select("product_key", "member_checksum"), "product_dimension"), "product_key"
     )
     digests = members.groupBy("_pcell").agg(*digest_aggregates())
     stored = lookups.signatures.where(F.col("signature_key") != EMPTY_SIGNATURE_KEY).select(
         "signature_key", *DIGEST
     )
-    candidates = digests.join(stored, list(DIGEST)).select(
+    candidates = digests.join(sized(stored, "signature_dimension"), list(DIGEST)).select(
         "_pcell", "member_count", "signature_key"
     )
     exact = (
         members.select("_pcell", "product_key")
-        .join(candidates, "_pcell")
-        .join(lookups.bridge, ["product_key", "signature_key"], "left_semi")
+        .join(sized(candidates, "product_dimension"), "_pcell")
+        .join(sized(lookups.bridge, "signature_bridge"), ["product_key", "signature_key"], "left_semi")
         .groupBy("_pcell", "signature_key", "member_count")
         .agg(F.count(F.lit(1)).alias("_found"))
         .where(F.col("_found") == F.col("member_count"))
