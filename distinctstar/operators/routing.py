@@ -194,10 +194,13 @@ def routed_store_days(
     hit_ranges = sorted(int(k) for k in (d_flags["hit_ranges"] or []))
     if any_p_hit and hit_ranges:
         pre = lookups.preaggregate.where(F.col("date_range_key").isin(hit_ranges))
+        p_hits = pmatch.where("p_hit").select("_pcell", "signature_key")
         if scells is not None:
             pre = pre.join(scells, "store_key")
         hits = (
-            pre.join(pmatch.where("p_hit").select("_pcell", "signature_key"), "signature_key")
+            pre.join(
+                F.broadcast(p_hits) if lookups.bounded("product_dimension") else p_hits, "signature_key"
+            )
             .join(F.broadcast(dmatch.where("d_hit").select("_dcell", "date_range_key")), "date_range_key")
             .groupBy(*cell_keys)
             .agg(F.sum("store_day_count").cast("long").alias("store_days"))
