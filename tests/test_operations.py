@@ -80,3 +80,19 @@ def test_stream_restart_writes_nothing_twice(spark, sf001):
     first = ingest.sales_ingest_stream(spark, sf001).count()
     again = ingest.sales_ingest_stream(spark, sf001).count()
     assert first == again == Sources(spark, sf001).sales().count()
+
+
+def test_import_rejects_a_table_with_other_types(spark):
+    import tempfile
+
+    import pytest
+
+    from distinctstar.sources.tables import SchemaMismatch, check_stored_schema
+
+    folder = tempfile.mkdtemp(prefix="schema-check-")
+    # made up for the test: a products table whose key is text instead of a 64-bit integer
+    spark.createDataFrame([("1", "P1")], "product_key string, product_code string").write.parquet(
+        f"{folder}/products.parquet"
+    )
+    with pytest.raises(SchemaMismatch):
+        check_stored_schema(spark, folder, "products")
