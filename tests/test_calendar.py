@@ -50,3 +50,12 @@ def test_range_with_a_gap_is_rejected(spark):
 def test_weekday_numbers_and_names(spark):
     row = cal.calendar(spark, dt.date(2018, 12, 17), dt.date(2018, 12, 17)).collect()[0]
     assert (row["day_number_of_week"], row["day_name"], row["month_name"]) == (2, "Monday", "December")
+
+
+def test_a_collapsed_name_looks_up_as_nulls(spark):
+    c = cal.calendar(spark, dt.date(2013, 1, 1), dt.date(2018, 12, 31), as_of=dt.date(2018, 1, 17))
+    ranges = cal.range_dimension(cal.range_members(c))
+    row = cal.lookup_range(ranges, "MTD").collect()
+    assert len(row) == 1 and row[0]["date_range_key"] is None and row[0]["min_date_key"] is None
+    ytd = cal.lookup_range(ranges, "YTD").collect()[0]
+    assert (ytd["min_date_key"], ytd["max_date_key"], ytd["date_range_key"]) == (20180101, 20180117, 20180117017)

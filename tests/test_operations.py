@@ -96,3 +96,15 @@ def test_import_rejects_a_table_with_other_types(spark):
     )
     with pytest.raises(SchemaMismatch):
         check_stored_schema(spark, folder, "products")
+
+
+def test_one_range_equals_its_slice_of_all_ranges(spark, sf001):
+    from distinctstar.plans import builds
+
+    one = builds.preagg_one_range(spark, sf001)
+    key = one.select("date_range_key").distinct().collect()
+    assert len(key) == 1
+    every = current_lookups(spark, sf001).preaggregate.where(F.col("date_range_key") == key[0][0])
+    cols = ["store_key", "date_range_key", "signature_key", "store_day_count"]
+    assert _multiset(one.select(*cols)) == _multiset(every.select(*cols))
+    assert builds.preagg_one_range(spark, sf001, name="NoSuchRange").count() == 0
