@@ -61,3 +61,38 @@ def breaking_rows(df: DataFrame, name: str) -> DataFrame:
         flagged = df.join(repeated, key, "left")
         return flagged.where(null_break | F.coalesce(F.col("_repeated"), F.lit(False))).drop("_repeated")
     return df.where(null_break)
+
+
+def read_jdbc_source(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    num_partitions: int = 1,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a warehouse table over JDBC and give it the declared columns and types.
+
+    With ``partition_column`` and ``bounds`` the read is split into
+    ``num_partitions`` range queries that run in parallel on the executors.
+    Column names are matched without regard to case, as databases often fold
+    them; a declared column the table lacks fails the read.
+    """
+    options = dict(properties or {})
+    if partition_column is not None and bounds is not None:
+        raw = spark.read.jdbc(
+            url, table, column=partition_column, lowerBound=bounds[0], upperBound=bounds[1],
+            numPartitions=num_partitions, properties=options,
+        )
+    else:
+        raw = spark.read.jdbc(url, table, properties=options)
+    stored = {c.lower(): c for c in raw.columns}
+    declared = SOURCE_SCHEMAS[name]
+    missing = [f.name for f in declared.fields if f.name.lower() not in stored]
+    if missing:
+        raise SchemaMismatch(f"{name}: {table} lacks declared columns {missing}")
+    return raw.select(
+        *[F.col(stored[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared.fields]
+    )

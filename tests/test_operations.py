@@ -108,3 +108,18 @@ def test_one_range_equals_its_slice_of_all_ranges(spark, sf001):
     cols = ["store_key", "date_range_key", "signature_key", "store_day_count"]
     assert _multiset(one.select(*cols)) == _multiset(every.select(*cols))
     assert builds.preagg_one_range(spark, sf001, name="NoSuchRange").count() == 0
+
+
+def test_jdbc_source_reads_declared_columns(spark, sf001):
+    import tempfile
+
+    from distinctstar.sources.tables import read_jdbc_source
+
+    # an embedded database that only this process opens
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-')}/warehouse;create=true"
+    products = Sources(spark, sf001).table("products")
+    products.write.jdbc(url, "PRODUCTS", mode="overwrite")
+    bounds = (0, 100000)
+    read = read_jdbc_source(spark, url, "PRODUCTS", "products", "PRODUCT_KEY", bounds, 4)
+    assert read.schema == products.schema
+    assert _multiset(read) == _multiset(products)
