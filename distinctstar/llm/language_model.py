@@ -31,7 +31,7 @@ FREQUENT = 2**17
 #: Parts (of 16) of the training documents that each round reads.
 ROUNDS = (2, 4, 8, 16, 16)
 START_TEXTS, START_ROUNDS = 400, 12
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 400_000
 #: The end of a text as a token; no word contains white space.
 END = b"\n"
 
