@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,11 +92,15 @@ class WordBpe:
         self.pieces = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         #: Characters on whose class two regular-expression libraries may differ.
         self.uncommon = regex.compile(r"[^\x20-\u024F\u2010-\u2027\u20AC]")
+        self.controls = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
         self.words = WordEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self.tokens = {i: t for t, i in (model["vocab"] | self.special).items()}
 
     def split(self, text: str) -> list[str]:
-        """The words of a normalised text."""
+        """The words of a text after normalisation, which only changes case and white space in plain ASCII."""
+        if text.isascii() and not self.controls.search(text):
+            return self.pieces.findall(text.lower())
+        text = self.normalizer.normalize_str(text)
         if not self.uncommon.search(text):
             return self.pieces.findall(text)
         code = {letter: b for b, letter in enumerate(self.words.letters)}
@@ -108,7 +113,7 @@ class WordBpe:
             if part in self.special:
                 packed.append(np.uint32(self.special[part]).astype("<u4").tobytes())
             elif part:
-                packed += map(self.words.__getitem__, self.split(self.normalizer.normalize_str(part)))
+                packed += map(self.words.__getitem__, self.split(part))
         if len(self.words) > MAX_REMEMBERED:
             self.words.clear()
         return b"".join(packed)
