@@ -9,9 +9,9 @@ of equal length all lie about as near.  So points first meet in cells that lose
 no pair.  If two sets differ in at most d shingles and the groups are cut into
 more than d segments, they agree in a whole segment.  Each document therefore
 files one key per segment, and only documents with a common key can be linked.
-The members of a cell are sent to its first document, where a tree of bounding
-boxes (each node holds the greatest count per group) leaves the pairs worth an
-exact comparison.  Pairs that are connected already are not compared again.
+The points of a cell meet at its first document, where a tree of bounding boxes
+(each node holds the greatest count per group) drops those that are near to no
+other.  The shingles of the rest are compared exactly.  Pairs that are connected already are not compared again.
 """
 
 from __future__ import annotations
@@ -79,9 +79,22 @@ class Segments:
         return np.concatenate(found).view(np.int64)
 
 
-def possible_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (i, j) whose counts per group allow the likeness, from a tree of bounding boxes."""
-    counts = np.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
+def point(shingles: np.ndarray) -> np.ndarray:
+    """Shingles per hash group: at least GROUPS groups, and about four shingles in each of more."""
+    bits = max(GROUPS.bit_length() - 1, (len(shingles) // 4).bit_length())
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=2**bits)
+
+
+def may_link(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether the summed minima of two points allow the likeness; the finer point is summed up to the other's groups."""
+    n = min(len(left), len(right))
+    shared = np.minimum(left.reshape(n, -1).sum(axis=1), right.reshape(n, -1).sum(axis=1)).sum()
+    return (100 + percent) * int(shared) >= percent * int(left.sum() + right.sum())
+
+
+def possible_pairs(points: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (i, j) whose counts in GROUPS groups allow the likeness, from a tree of bounding boxes."""
+    counts = np.array([p.reshape(GROUPS, -1).sum(axis=1) for p in points], np.int32)
     sizes = counts.sum(axis=1)
     order = np.lexsort((counts[:, 1], counts[:, 0], sizes))
     levels = [(counts[order], sizes[order], sizes[order])]
@@ -117,6 +130,21 @@ def linked(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(left) + len(right) - shared)
 
 
+def keep_near(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Keeps the documents of a cell (hub, doc_id, point) that another one of it may be linked with."""
+
+    def keep(cell: pd.DataFrame) -> pd.DataFrame:
+        points = [np.frombuffer(x, "<u4").astype(np.int64) for x in cell["point"]]
+        near = np.zeros(len(points), bool)
+        for a, b in possible_pairs(points, percent):
+            for i, j in zip(a.tolist(), b.tolist()):
+                if not (near[i] and near[j]) and may_link(points[i], points[j], percent):
+                    near[i] = near[j] = True
+        return cell.loc[near, ["hub", "doc_id"]]
+
+    return keep
+
+
 def link_cell(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Joins the documents of a cell (doc_id, shingles) to the least document each is connected with."""
 
@@ -132,7 +160,7 @@ def link_cell(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 i = root[i]
             return i
 
-        for a, b in possible_pairs(sets, percent):
+        for a, b in possible_pairs([point(x) for x in sets], percent):
             for i, j in zip(a.tolist(), b.tolist()):
                 i_root, j_root = find(i), find(j)
                 if i_root != j_root and linked(sets[i], sets[j], percent):
@@ -168,6 +196,16 @@ def components(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _meetings(members: DataFrame, content: DataFrame, column: str) -> DataFrame:
+    """The members (hub, doc_id) of each cell with their content, cut into blocks of which every two meet."""
+    sized = members.join(content.select("doc_id", F.length(column).alias("bytes")), "doc_id")
+    blocks = sized.groupBy("hub").agg((F.sum("bytes") / BLOCK_BYTES).cast("int").alias("last_block"))
+    placed = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("last_block") + 1))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), "last_block"))).select(
+        "hub", "doc_id", F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other"))
+    return met.join(content, "doc_id")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates of each document (doc_id, text).
 
@@ -190,9 +228,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                 rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), segments.keys(shingles)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], **dict(zip(("n_shingles", "set_id", "keys"), zip(*rows)))})
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(x, width).tobytes() for x in batch["text"]]})
+    def content_of(members: DataFrame, column: str, make: Callable[[np.ndarray], bytes]) -> DataFrame:
+        """What ``make`` gives for the shingle set of each member."""
+
+        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield pd.DataFrame({"doc_id": batch["doc_id"], column: [make(shingle_set(x, width)) for x in batch["text"]]})
+
+        wanted = stored(members.select("doc_id").distinct())
+        found = texts.join(small_side(wanted, SMALL_ROWS), "doc_id", "left_semi")
+        return stored(found.mapInPandas(rows, f"doc_id long, {column} binary").dropDuplicates(["doc_id"]))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(texts.mapInPandas(profile, PROFILE_SCHEMA))
@@ -203,16 +248,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     cells = stored(filed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
                    .where("hub != last").select("key", "hub"))
     members = stored(filed.join(small_side(cells, SMALL_ROWS), "key").select("hub", "doc_id").distinct())
-    wanted = stored(members.select("doc_id").distinct())
-    found = stored(texts.join(small_side(wanted, SMALL_ROWS), "doc_id", "left_semi")
-                   .mapInPandas(shingles, "doc_id long, shingles binary").dropDuplicates(["doc_id"]))
-
-    sized = members.join(found.select("doc_id", F.length("shingles").alias("bytes")), "doc_id")
-    blocks = sized.groupBy("hub").agg((F.sum("bytes") / BLOCK_BYTES).cast("int").alias("last_block"))
-    placed = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("last_block") + 1))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), "last_block"))).select(
-        "hub", "doc_id", F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other"))
-    edges = met.join(found, "doc_id").groupBy("hub", "block", "other").applyInPandas(link_cell(percent), "a long, b long")
+    points = content_of(members, "point", lambda x: point(x).astype("<u4").tobytes())
+    near = stored(_meetings(members, points, "point").groupBy("hub", "block", "other")
+                  .applyInPandas(keep_near(percent), "hub long, doc_id long").distinct())
+    sets_of_near = content_of(near, "shingles", np.ndarray.tobytes)
+    edges = _meetings(near, sets_of_near, "shingles").groupBy("hub", "block", "other").applyInPandas(
+        link_cell(percent), "a long, b long")
     roots = components(edges)
 
     first = F.coalesce("copy_of", "doc_id")
