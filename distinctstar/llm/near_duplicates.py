@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from distinctstar.llm.frames import documents, small_side, stored
 from distinctstar.llm.words import FACTORS, scramble, shingle_set
 
-GROUPS, FANOUT, PAIRS_AT_ONCE = 64, 16, 20_000
+GROUPS, FANOUT, PAIRS_AT_ONCE = 256, 16, 20_000
 #: Bytes of shingle sets that meet in one task; a larger cell is cut into blocks, and every two blocks meet.
 BLOCK_BYTES = 48_000_000
 #: Rows of two numbers up to which a table is broadcast.
@@ -134,10 +134,11 @@ def keep_near(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Keeps the documents of a cell (hub, doc_id, point) that another one of it may be linked with."""
 
     def keep(cell: pd.DataFrame) -> pd.DataFrame:
-        points = [np.frombuffer(x, "<u4").astype(np.int64) for x in cell["point"]]
+        points = [np.frombuffer(x, "<u2").astype(np.int64) for x in cell["point"]]
         near = np.zeros(len(points), bool)
         for a, b in possible_pairs(points, percent):
-            for i, j in zip(a.tolist(), b.tolist()):
+            unsure = ~(near[a] & near[b])
+            for i, j in zip(a[unsure].tolist(), b[unsure].tolist()):
                 if not (near[i] and near[j]) and may_link(points[i], points[j], percent):
                     near[i] = near[j] = True
         return cell.loc[near, ["hub", "doc_id"]]
@@ -248,7 +249,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     cells = stored(filed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
                    .where("hub != last").select("key", "hub"))
     members = stored(filed.join(small_side(cells, SMALL_ROWS), "key").select("hub", "doc_id").distinct())
-    points = content_of(members, "point", lambda x: point(x).astype("<u4").tobytes())
+    points = content_of(members, "point", lambda x: point(x).astype("<u2").tobytes())
     near = stored(_meetings(members, points, "point").groupBy("hub", "block", "other")
                   .applyInPandas(keep_near(percent), "hub long, doc_id long").distinct())
     sets_of_near = content_of(near, "shingles", np.ndarray.tobytes)
