@@ -82,9 +82,10 @@ def number_series(spark: SparkSession, n: int) -> DataFrame:
 def sale_year_bounds(fact: DataFrame, day_key: str = "date_key") -> tuple[dt.date, dt.date]:
     """January 1 of the earliest and December 31 of the latest year with a sale.
 
-    A two-value aggregate over one column; the result is two scalars.
+    Keys that are not days are passed over.  A two-value aggregate over one
+    column; the result is two scalars.
     """
-    row = fact.agg(F.min(day_key).alias("lo"), F.max(day_key).alias("hi")).first()
+    row = fact.where(date_of_key(F.col(day_key)).isNotNull()).agg(F.min(day_key).alias("lo"), F.max(day_key).alias("hi")).first()
     if row is None or row["lo"] is None:
         raise ValueError("the fact has no dated rows to span a calendar")
     return dt.date(int(row["lo"]) // 10000, 1, 1), dt.date(int(row["hi"]) // 10000, 12, 31)

@@ -11,6 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from distinctstar.functions.keys import date_of_key
 from distinctstar.operators import calendar as cal_ops
 from distinctstar.operators import dimensions as dim_ops
 from distinctstar.operators.preaggregate import preaggregate
@@ -295,7 +296,7 @@ def fact_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(accounts, "store_key", "left")
         .join(F.broadcast(territories), "territory_key", "left")
     )
-    sale_day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    sale_day = date_of_key(F.col("date_key"))
     n = F.col("_copies")
 
     def flag(condition):

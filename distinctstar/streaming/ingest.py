@@ -26,9 +26,9 @@ def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     """The sale lines of ``source_dir`` as a stream, in load order within each file."""
     return (
         spark.readStream.schema(SOURCE_SCHEMAS["sales_fact"])
-        .option("pathGlobFilter", "sales_fact.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .option("recursiveFileLookup", "true")
+        .parquet(source_path(source_dir, "sales_fact"))
     )
 
 
@@ -60,7 +60,14 @@ TRIPLE_SCHEMA = "store_key bigint, date_key int, signature_key bigint"
 
 
 def _root(spark: SparkSession, source_dir: str, job: str) -> str:
-    token = FileSystem(spark).fingerprint([source_path(source_dir, "sales_fact")])
+    """Folder of a stream's state.
+
+    A table kept as a folder grows by new files, which the stream picks up from
+    its last commit.  A table kept as one file is replaced as a whole, so each
+    version of the file is a stream of its own.
+    """
+    fs, path = FileSystem(spark), source_path(source_dir, "sales_fact")
+    token = "folder" if fs.is_folder(path) else fs.fingerprint([path])
     return f"{namespace(spark, source_dir)}/streams/{job}/{token}"
 
 

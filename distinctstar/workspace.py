@@ -125,10 +125,17 @@ class FileSystem:
         )
 
     def fingerprint(self, paths: list[str]) -> str:
-        """Digest of the sizes and modification times of input files."""
+        """Digest of the sizes and modification times of all data files at or below ``paths``."""
         parts = []
         for path in sorted(paths):
             fs, jpath = self._fs(path)
-            status = fs.getFileStatus(jpath)
-            parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-        return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
+            files = fs.listFiles(jpath, True)
+            while files.hasNext():
+                status = files.next()
+                if not status.getPath().getName().startswith(("_", ".")):
+                    parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+    def is_folder(self, path: str) -> bool:
+        fs, jpath = self._fs(path)
+        return bool(fs.getFileStatus(jpath).isDirectory())
