@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from distinctstar.llm.frames import documents, small_side, stored
 from distinctstar.llm.words import FACTORS, scramble, shingle_set
 
-GROUPS, FANOUT, PAIRS_AT_ONCE = 256, 16, 20_000
+GROUPS, FANOUT, PAIRS_AT_ONCE = 256, 16, 1_000
 #: Bytes of shingle sets that meet in one task; a larger cell is cut into blocks, and every two blocks meet.
 BLOCK_BYTES = 48_000_000
 #: Rows of two numbers up to which a table is broadcast.
@@ -94,8 +94,9 @@ def may_link(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
 
 def possible_pairs(points: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (i, j) whose counts in GROUPS groups allow the likeness, from a tree of bounding boxes."""
-    counts = np.array([p.reshape(GROUPS, -1).sum(axis=1) for p in points], np.int32)
-    sizes = counts.sum(axis=1)
+    sizes = np.array([p.sum() for p in points], np.int64)
+    counts = np.array([p.reshape(GROUPS, -1).sum(axis=1) for p in points], np.float32)
+    ones = np.ones(GROUPS, np.float32)
     order = np.lexsort((counts[:, 1], counts[:, 0], sizes))
     levels = [(counts[order], sizes[order], sizes[order])]
     while len(levels[-1][0]) > FANOUT:
@@ -111,9 +112,10 @@ def possible_pairs(points: list[np.ndarray], percent: int) -> Iterator[tuple[np.
             stack += [(level, a[half:], b[half:]), (level, a[:half], b[:half])]
             continue
         high, least, most = levels[level]
-        shared = np.minimum(high[a], high[b]).sum(axis=1, dtype=np.int64)
-        fits = (100 + percent) * shared >= percent * (least[a].astype(np.int64) + least[b])
-        fits &= (100 * most[a].astype(np.int64) >= percent * least[b]) & (100 * most[b].astype(np.int64) >= percent * least[a])
+        fits = (100 * most[a] >= percent * least[b]) & (100 * most[b] >= percent * least[a])
+        a, b = a[fits], b[fits]
+        shared = (np.minimum(high[a], high[b]) @ ones).astype(np.int64)
+        fits = (100 + percent) * shared >= percent * (least[a] + least[b])
         a, b = a[fits], b[fits]
         if level:
             below = len(levels[level - 1][0])
@@ -204,7 +206,9 @@ def _meetings(members: DataFrame, content: DataFrame, column: str) -> DataFrame:
     placed = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("last_block") + 1))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), "last_block"))).select(
         "hub", "doc_id", F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other"))
-    return met.join(content, "doc_id")
+    # A cell costs far more work than its bytes suggest, so small partitions must not be joined into one.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return met.join(content, "doc_id").repartition(tasks, "hub", "block", "other")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
