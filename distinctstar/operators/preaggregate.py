@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from distinctstar.operators.calendar import range_days
+from distinctstar.operators.star import BROADCAST_ROW_LIMIT
 
 PREAGGREGATE_COLUMNS = ("store_key", "date_range_key", "signature_key", "store_day_count")
 
@@ -20,6 +21,11 @@ def day_bounds(ranges: DataFrame) -> tuple[int, int] | None:
     return int(row["lo"]), int(row["hi"])
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A broadcast hint for a stored table of bounded size; Spark joins a larger one by a shuffle."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
+
+
 def preaggregate(
     fact: DataFrame,
     bridge: DataFrame,
@@ -28,14 +34,15 @@ def preaggregate(
 ) -> DataFrame:
     """Distinct days per (store, range, signature) in one pass over the fact.
 
-    Plan: keep fact rows inside the overall first and last range day (a literal
-    filter that reaches the scan), take distinct (store, day, product), join the
-    bridge so each row fans out to the sets containing its product, take
-    distinct (store, day, signature), join the (day, range) pairs and count.
-    Deduplicating before each fan-out keeps the joins proportional to distinct
-    store days, and every shuffle is keyed by store *and* day or set, so one
-    store holding a large share of the rows still spreads over many tasks.
-    Store stays in the grain, which makes the counts additive over stores.
+    The days of a month are the bits of one number, so a store's sales of a
+    product shrink to one row a month before anything is shuffled.  The bridge
+    then fans each row out to the sets containing its product, the bits of a
+    set's products are combined, and the bits inside each range are counted.
+    The first and last day over all ranges are a literal filter that reaches
+    the scan.  Every shuffle is keyed by store *and* month *and* product or
+    set, so one store holding a large share of the rows still spreads over many
+    tasks.  Store stays in the grain, which makes the counts additive over
+    stores.
     """
     if range_keys is not None:
         ranges = ranges.where(F.col("date_range_key").isin([int(k) for k in range_keys]))
@@ -45,22 +52,24 @@ def preaggregate(
             [], "store_key bigint, date_range_key bigint, signature_key bigint, store_day_count bigint"
         )
         return empty
-    days = range_days(ranges)
-    lo, hi = bounds
-    store_day_products = (
-        fact.where(F.col("date_key").between(lo, hi))
-        .join(F.broadcast(days.select("date_key").distinct()), "date_key", "left_semi")
-        .select("store_key", "date_key", "product_key")
+    month = F.floor(F.col("date_key") / 100).cast("int").alias("month")
+    month_days = F.expr("bit_or(shiftleft(1L, date_key % 100)) AS days")
+    masks = range_days(ranges).groupBy("date_range_key", month).agg(month_days).withColumnRenamed("days", "mask")
+    store_products = (
+        fact.where(F.col("date_key").between(*bounds))
         .where(F.col("store_key").isNotNull() & F.col("product_key").isNotNull())
-        .distinct()
+        .groupBy("store_key", "product_key", month)
+        .agg(month_days)
     )
-    store_day_sets = (
-        store_day_products.join(bridge.select("product_key", "signature_key"), "product_key")
-        .select("store_key", "date_key", "signature_key")
-        .distinct()
+    store_sets = (
+        store_products.join(broadcast_if_small(bridge.select("product_key", "signature_key")), "product_key")
+        .groupBy("store_key", "signature_key", "month")
+        .agg(F.bit_or("days").alias("days"))
     )
     return (
-        store_day_sets.join(F.broadcast(days), "date_key")
+        store_sets.join(F.broadcast(masks), "month")
+        .withColumn("in_range", F.bit_count(F.col("days").bitwiseAND(F.col("mask"))))
+        .where("in_range > 0")
         .groupBy("store_key", "date_range_key", "signature_key")
-        .agg(F.count(F.lit(1)).alias("store_day_count"))
+        .agg(F.sum("in_range").alias("store_day_count"))
     )

@@ -150,8 +150,8 @@ class LookupBuild:
         if not self.done(table):
             materialize(make(), self.path(table), **write_options)
 
-    def build(self) -> None:
-        """Run every unfinished step, then publish the version."""
+    def build_dimensions(self) -> None:
+        """Run every unfinished step before the pre-aggregate: the fact, its dimensions, signatures and ranges."""
         src = self.sources
         self._step("calendar", lambda: src.calendar(self.as_of), distribute_by=None)
         self._step("fact", lambda: dim_ops.split_on_calendar(self.sales(), self.read("calendar"))[0]
@@ -171,9 +171,13 @@ class LookupBuild:
         )
         self._step("date_range_dimension", lambda: cal_ops.range_dimension(
             cal_ops.range_members(self.read("calendar"))))
+
+    def build(self) -> None:
+        """Run every unfinished step, then publish the version."""
+        self.build_dimensions()
         self._step(
             "preaggregate",
-            lambda: preaggregate(fact, self.read("signature_bridge"), self.read("date_range_dimension")),
+            lambda: preaggregate(self.read("fact"), self.read("signature_bridge"), self.read("date_range_dimension")),
             partition_by=["date_range_key"],
             sort_within=["signature_key", "store_key"],
         )

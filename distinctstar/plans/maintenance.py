@@ -149,14 +149,28 @@ def _refresh_report(stored: DataFrame, ranges: DataFrame, keys: list[int]) -> Da
     )
 
 
+def _content_token(*tables: DataFrame) -> str:
+    """Identifies the rows of stored tables, whatever files they come from."""
+    digests = []
+    for table in tables:
+        row = F.xxhash64(*sorted(table.columns))
+        digests.append(tuple(table.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row % 2**31)).first()))
+    return hashlib.sha1(json.dumps(digests).encode()).hexdigest()[:16]
+
+
 def preagg_partition_refresh(spark: SparkSession, source_dir: str, keys: list[int] | None = None) -> DataFrame:
-    """Refresh chosen range partitions of the stored pre-aggregate (all by default)."""
+    """Refresh chosen range partitions of the stored pre-aggregate (all by default).
+
+    New sales alone leave the other ranges as they are.  Every range is
+    refreshed when the product sets or the ranges themselves have changed,
+    since the stored rows then no longer mean the same.
+    """
     build = LookupBuild(spark, source_dir)
-    build.build()
-    lookups = build.lookups()
+    build.build_dimensions()
+    fact, bridge, ranges = (build.read(t) for t in ("fact", "signature_bridge", "date_range_dimension"))
     parts = RangePartitions(spark, f"{namespace(spark, source_dir)}/preaggregate_by_range")
-    refreshed = parts.refresh(lookups.fact, lookups.bridge, lookups.ranges, build.version, keys)
-    return _refresh_report(parts.read(), lookups.ranges, refreshed)
+    refreshed = parts.refresh(fact, bridge, ranges, _content_token(bridge, ranges), keys)
+    return _refresh_report(parts.read(), ranges, refreshed)
 
 
 def late_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
