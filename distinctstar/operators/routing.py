@@ -77,7 +77,7 @@ def match_products(lookups: Lookups, cells: DataFrame, empty_matches: bool = Fal
     )
     exact = (
         members.select("_pcell", "product_key")
-        .join(sized(candidates, "product_dimension"), "_pcell")
+        .join(candidates, "_pcell")
         .join(sized(lookups.bridge, "signature_bridge"), ["product_key", "signature_key"], "left_semi")
         .groupBy("_pcell", "signature_key", "member_count")
         .agg(F.count(F.lit(1)).alias("_found"))
@@ -292,12 +292,7 @@ class StarRouter:
                 other.append((dim, predicate))
         if store_by and stores is None:
             stores = self.lookups.stores
-        other_by = [(d, c) for d, c in by if d not in ("product", "store", "date")]
-        if other_by:
-            raise ValueError("routed store days cannot group by a dimension outside the stored grain")
-        fact_filter = None
-        if other or other_by:
-            fact_filter = self._fact_filter(other)
+        fact_filter = self._fact_filter(other) if other else None
         result = routed_store_days(
             self.lookups,
             products.select("product_key", *product_by),
@@ -308,8 +303,6 @@ class StarRouter:
             store_by,
             fact_filter,
         )
-        if other_by:
-            raise ValueError("routed store days cannot group by a dimension outside the stored grain")
         date_only_ctx = [c for c in date_by if c != "_ctx"] == []
         for ctx in contexts:
             if date_only_ctx:

@@ -35,6 +35,13 @@ DIMENSION_KEYS = {
     "territory": ("territory_key", "territory_key"),
 }
 
+# Dimensions by which stored store days can be grouped.
+ROUTED_DIMENSIONS = ("product", "date", "store")
+
+
+def can_route(by: Sequence[FilterKey]) -> bool:
+    return all(dim in ROUTED_DIMENSIONS for dim, _ in by)
+
 
 @dataclass
 class Star:
@@ -267,6 +274,8 @@ def long_form(
 
     The fact is read only for sums and for store days that are not routed; a
     query whose only measures are routed store days reads no fact rows here.
+    Grouping by a dimension that the pre-aggregate does not keep, such as the
+    territory, makes every cell a miss, so its store days come from the fact.
     """
     cells = [c for _, c in by]
     calendar_by = [c for d, c in by if d == "date"]
@@ -283,7 +292,8 @@ def long_form(
         )
         if calendar_by:
             days = days.join(F.broadcast(star.calendar.select("date_key", *calendar_by)), "date_key")
-        routed_ctx = [plan.index(s) for s in members if plan.routed.get(s) and router is not None]
+        routable = router is not None and can_route(by)
+        routed_ctx = [plan.index(s) for s in members if routable and plan.routed.get(s)]
         direct_ctx = [
             plan.index(s)
             for s in members
@@ -359,12 +369,14 @@ def summarize(
     filters: Filters | None = None,
     router: Callable[..., DataFrame] | None = None,
     hit_columns: Mapping[str, Measure] | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """Group the star by ``by`` and evaluate ``measures`` per cell.
 
     Cells where every measure is blank are dropped.  ``router`` answers routed
     store-day measures; ``hit_columns`` names output flags telling whether the
     routed store days of a measure's context came from the pre-aggregate.
+    ``ordered`` sorts the result by its group columns, nulls first.
     """
     plan = _Plan(filters or {})
     outputs = [(m.name, plan.column(m, plan.query_filters)) for m in measures]
@@ -382,9 +394,34 @@ def summarize(
             pivots.append(F.max(F.when(F.col("_ctx") == i, F.col(source))).alias(plan.column_name(ctx, kind)))
     wide = facts.groupBy(*cells).agg(*pivots) if cells else facts.agg(*pivots)
     result = wide.select(*cells, *[expr.alias(name) for name, expr in outputs])
+    flags = getattr(router, "flags", {}) if can_route(by) else {}
     for name, i in hit_outputs:
-        result = _attach_hit(result, name, getattr(router, "flags", {}).get(i))
+        result = _attach_hit(result, name, flags.get(i))
     any_value = F.lit(False)
     for name, _ in outputs:
         any_value = any_value | F.col(name).isNotNull()
-    return result.where(any_value)
+    result = result.where(any_value)
+    return result.orderBy(*cells) if ordered and cells else result
+
+
+def drill(
+    star: Star,
+    hierarchy: Sequence[FilterKey],
+    measures: Sequence[Measure],
+    filters: Filters | None = None,
+    router: Callable[..., DataFrame] | None = None,
+) -> DataFrame:
+    """``measures`` at every level of ``hierarchy``, the coarsest column first.
+
+    ``level`` names the finest column of a row's cell, or is 'all' for the grand
+    total; finer columns are null there.  Each level is evaluated on its own, so
+    distinct counts and ratios are right at every level.
+    """
+    levels = []
+    for depth in range(len(hierarchy) + 1):
+        name = hierarchy[depth - 1][1] if depth else "all"
+        levels.append(summarize(star, hierarchy[:depth], measures, filters, router).withColumn("level", F.lit(name)))
+    out = levels[-1]
+    for level in levels[:-1]:
+        out = out.unionByName(level, allowMissingColumns=True)
+    return out.select("level", *[c for _, c in hierarchy], *[m.name for m in measures])

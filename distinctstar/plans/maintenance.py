@@ -181,6 +181,7 @@ def late_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     not append twice).  When late lines bring product keys unknown both to the
     products and to the earlier fact, the signatures change and every range is
     rebuilt; otherwise only ranges containing a late line's day are refreshed.
+    Lines whose day is not a calendar day are kept in a quarantine table.
     """
     src = Sources(spark, source_dir)
     root = f"{namespace(spark, source_dir)}/late_merge"
@@ -193,7 +194,9 @@ def late_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     batches = f"{root}/fact/{token}"
     for name, part in (("batch=0", early), ("batch=1", late)):
         if not fs.is_committed(f"{batches}/{name}"):
-            on, _ = dim_ops.split_on_calendar(part, cal)
+            on, off = dim_ops.split_on_calendar(part, cal)
+            if not fs.is_committed(f"{root}/quarantine/{token}/{name}"):
+                materialize(off, f"{root}/quarantine/{token}/{name}")
             materialize(dim_ops.model_fact_columns(on), f"{batches}/{name}")
     early_fact = spark.read.parquet(f"{batches}/batch=0")
     late_fact = spark.read.parquet(f"{batches}/batch=1")
