@@ -2,7 +2,9 @@
 
 One dictionary holds what is typical of toxic texts, the other what is typical
 of ordinary ones; both start with the same common words.  A window is one word
-with its delimiters.  The bytes it saves under the toxic dictionary depend on
+with its delimiters.  Scripts without blanks make very long words, so these are
+covered to their end by overlapping windows, and the dictionaries learn short
+pieces of them.  The bytes a window saves under the toxic dictionary depend on
 its length, so the threshold is calibrated for each length: from the labelled
 texts comes how much more often a pair (length, bytes saved) occurs in toxic
 texts, and a document is judged by its most telling windows.
@@ -30,7 +32,11 @@ PADDING = b"0123456789abcdefghijkl"
 #: Compression level from which every place of a dictionary is searched.
 LEVEL = 9
 SHARED_BYTES, OWN_BYTES = 48_000, 32_000
-LONGEST = 31
+#: A longer word is covered by windows of so many bytes, each STEP bytes after the one before.
+LONGEST, STEP = 31, 8
+#: Bytes of the pieces that are learnt from longer words: three characters of most scripts without blanks.
+PIECE = 9
+MARKS = b".,;:!?\"'()"
 #: A word is typical of toxic texts if it is in so many of them, and its share there is e^3 times that elsewhere.
 LEAST_TEXTS, LEAST_LOG_RATIO = 8, 3.0
 MAX_REMEMBERED = 500_000
@@ -38,7 +44,32 @@ SCORE_SCHEMA = "doc_id long, score double"
 
 
 def _window(word: bytes) -> bytes:
-    return b" " + word.strip(b".,;:!?\"'()")[:LONGEST] + b" " + PADDING
+    return b" " + word.strip(MARKS) + b" " + PADDING
+
+
+def _split(text: str | None) -> tuple[set[bytes], list[bytes]]:
+    """The distinct words of a text, split at any white space: those that fit a window, and the longer ones."""
+    distinct = set(words(" ".join((text or "").split())))
+    longer = [w for w in distinct if len(w) > LONGEST]
+    return distinct.difference(longer), longer
+
+
+def covered(text: str | None) -> set[bytes]:
+    """What the windows of a text hold: its words, and overlapping parts of each longer word up to its end."""
+    held, longer = _split(text)
+    for word in longer:
+        word = word.strip(MARKS)
+        last = max(0, len(word) - LONGEST)
+        held.update(word[i : i + LONGEST] for i in (*range(0, last, STEP), last))
+    return held
+
+
+def _terms(text: str | None) -> set[bytes]:
+    """What a dictionary can learn from a text: its words, and the pieces that start at each character of longer ones."""
+    terms, longer = _split(text)
+    for word in longer:
+        terms.update(word[i : i + PIECE] for i in range(len(word) - PIECE + 1) if word[i] & 0xC0 != 0x80)
+    return terms
 
 
 def _content(ranked: list[bytes], size: int) -> bytes:
@@ -88,7 +119,7 @@ class ToxicityModel:
 
     def strongest(self, text: str | None) -> float:
         """The evidence of the text's most telling window; 0 without words."""
-        return max((self.evidence.get(x, 0.0) for x in {self.saved(w) for w in set(words(text))}), default=0.0)
+        return max((self.evidence.get(x, 0.0) for x in {self.saved(w) for w in covered(text)}), default=0.0)
 
     def score(self, text: str | None) -> float:
         at = self.offset + self.slope * self.strongest(text)
@@ -112,7 +143,7 @@ def train(labelled: Iterable[tuple[str | None, int]]) -> ToxicityModel | None:
         return None
     counts = {True: Counter(), False: Counter()}
     for text, toxic in labelled:
-        counts[toxic].update(set(words(text)))
+        counts[toxic].update(_terms(text))
     ratio = {
         w: _log_ratio(n, texts[True], counts[False][w], texts[False])
         for w, n in counts[True].items() if n >= min(LEAST_TEXTS, max(2, texts[True] // 10))
@@ -124,7 +155,7 @@ def train(labelled: Iterable[tuple[str | None, int]]) -> ToxicityModel | None:
 
     seen = {True: Counter(), False: Counter()}
     for text, toxic in labelled:
-        seen[toxic].update({model.saved(w) for w in set(words(text))})
+        seen[toxic].update({model.saved(w) for w in covered(text)})
     model.evidence = {
         x: _log_ratio(seen[True][x], texts[True], seen[False][x], texts[False]) for x in seen[True] | seen[False]
     }

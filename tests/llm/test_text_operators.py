@@ -147,6 +147,24 @@ def test_held_out_accuracy(spark):
     assert (good["kept"] == (good["quality"] == 1)).mean() > 0.95
 
 
+def test_toxic_words_count_wherever_they_stand():
+    # Made-up labelled texts: random characters without blanks, the toxic ones with one of two phrases inside.
+    rng = random.Random(3)
+    plain = lambda n: "".join(chr(0x4E00 + min(rng.randrange(300), rng.randrange(300))) for _ in range(n))
+    insulting = lambda before, after: plain(before) + rng.choice(["\u7b28\u86cb\u53bb\u6b7b", "\u6eda\u5f00\u5783\u573e"]) + plain(after)
+    model = toxicity.train([(plain(120), 0) for _ in range(300)]
+                           + [(insulting(rng.randrange(100), rng.randrange(100)), 1) for _ in range(150)])
+    assert np.mean([model.score(insulting(400, 0)) >= 0.5 for _ in range(50)]) > 0.9
+    assert np.mean([model.score(plain(120)) < 0.5 for _ in range(50)]) > 0.9
+
+    # Made-up texts of words with blanks between them.
+    spaced = toxicity.train([(f"some plain words {rng.randrange(99)}", 0) for _ in range(100)]
+                            + [(f"some blockhead words {rng.randrange(99)}", 1) for _ in range(100)])
+    text = "some plain words and some more of them before blockhead"
+    assert spaced.score(text) >= 0.5
+    assert all(spaced.score(text.replace(" ", blank)) == spaced.score(text) for blank in "\u00a0\u3000")
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert exact_dedup.deduplicate(none).isEmpty() and near_duplicates.near_duplicate_groups(none).isEmpty()
