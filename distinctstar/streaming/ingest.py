@@ -23,13 +23,16 @@ from distinctstar.workspace import FileSystem, namespace
 
 
 def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The sale lines of ``source_dir`` as a stream, in load order within each file."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS["sales_fact"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_path(source_dir, "sales_fact"))
-    )
+    """The sale lines of ``source_dir`` as a stream, in load order within each file.
+
+    A folder may be partitioned by columns of the table.  Spark streams a single
+    file only by recursive lookup, which would leave partition columns null.
+    """
+    path = source_path(source_dir, "sales_fact")
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["sales_fact"]).option("maxFilesPerTrigger", files_per_batch)
+    if not FileSystem(spark).is_folder(path):
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -67,7 +70,7 @@ def _root(spark: SparkSession, source_dir: str, job: str) -> str:
     version of the file is a stream of its own.
     """
     fs, path = FileSystem(spark), source_path(source_dir, "sales_fact")
-    token = "folder" if fs.is_folder(path) else fs.fingerprint([path])
+    token = "table" if fs.is_folder(path) else fs.fingerprint([path])
     return f"{namespace(spark, source_dir)}/streams/{job}/{token}"
 
 

@@ -7,16 +7,24 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from distinctstar.plans import maintenance
+from distinctstar.plans import builds, maintenance
 from distinctstar.sources.schemas import SOURCE_TABLES
 from distinctstar.streaming import ingest
 from distinctstar.workspace import FileSystem
 
 
-def test_stream_and_fingerprint_follow_new_files(spark, sf0001, tmp_path):
+def _copy_other_tables(source, target):
     for name in SOURCE_TABLES:
         if name != "sales_fact":
-            shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+            shutil.copyfile(os.path.join(source, f"{name}.parquet"), target / f"{name}.parquet")
+
+
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_stream_and_fingerprint_follow_new_files(spark, sf0001, tmp_path):
+    _copy_other_tables(sf0001, tmp_path)
     sales = spark.read.parquet(os.path.join(sf0001, "sales_fact.parquet"))
     path = str(tmp_path / "sales_fact.parquet")
     early, late = sales.where("line_number = 1"), sales.where("line_number > 1")
@@ -28,3 +36,14 @@ def test_stream_and_fingerprint_follow_new_files(spark, sf0001, tmp_path):
     kept = early.count() + late.where("line_number != 2").count()
     assert ingest.sales_ingest_stream(spark, str(tmp_path)).count() == kept
     assert maintenance.fact_quality_report(spark, str(tmp_path)).count() > 0
+
+
+def test_streams_equal_batch_on_a_partitioned_table(spark, sf0001, tmp_path):
+    _copy_other_tables(sf0001, tmp_path)
+    sales = spark.read.parquet(os.path.join(sf0001, "sales_fact.parquet"))
+    days = [r[0] for r in sales.groupBy("date_key").count().orderBy(F.desc("count"), F.desc("date_key")).limit(6).collect()]
+    path = str(tmp_path / "sales_fact.parquet")
+    for some in (days[:4], days[4:]):
+        sales.where(F.col("date_key").isin(some)).repartition(1).write.mode("append").partitionBy("date_key").parquet(path)
+        fact = ingest.sales_ingest_stream(spark, str(tmp_path))
+        assert fact.count() > 0 and _rows(fact) == _rows(builds.fact_materialize(spark, str(tmp_path)))
