@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from distinctstar.operators import calendar as cal_ops
 from distinctstar.operators import dimensions as dim_ops
+from distinctstar.operators.preaggregate import PREAGGREGATE_COLUMNS, preaggregate
 from distinctstar.plans.builds import MODEL_FACT_SQL
 from distinctstar.plans.bundle import Sources, current_lookups
 from distinctstar.sources.schemas import SOURCE_SCHEMAS
@@ -59,7 +60,7 @@ FACT_SCHEMA = (
     "product_key bigint, date_key int, store_key bigint, territory_key bigint, "
     "order_quantity bigint, extended_amount decimal(19,4), store_date bigint"
 )
-TRIPLE_SCHEMA = "store_key bigint, date_key int, signature_key bigint"
+TRIPLE_SCHEMA = "store_key bigint, date_key int, product_key bigint"
 
 
 def _root(spark: SparkSession, source_dir: str, job: str) -> str:
@@ -96,44 +97,26 @@ def sales_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_days_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the store-day pre-aggregate current while sale lines stream in.
 
-    The state is the set of distinct (store, day, signature) triples inside the
-    stored ranges.  Each batch adds only triples not seen before (an anti join
-    against the state), so repeated lines and second lines on a known store day
-    never raise a count, and lines for days long past still land in their
-    ranges.  Counts are the triples per (store, range, signature).
+    The state is the (store, day, product) triples of all sales.  Signatures and
+    date ranges meet them only when store days are counted, so a product that
+    changed or joined the catalog, or a range that moved, also counts for sales
+    streamed long before.  Days are counted as sets, so repeated lines and second
+    lines on a known store day never raise a count.
     """
-    root = _root(spark, source_dir, "store_days")
+    root = _root(spark, source_dir, "store_products")
     fs = FileSystem(spark)
     lookups = current_lookups(spark, source_dir)
-    days = cal_ops.range_days(lookups.ranges)
-    day_set = days.select("date_key").distinct()
-    bridge = lookups.bridge.select("product_key", "signature_key")
     state_path = f"{root}/triples"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         target = f"{state_path}/batch={batch_id}"
-        if fs.is_committed(target):
-            return
-        triples = (
-            batch.join(F.broadcast(day_set), "date_key", "left_semi")
-            .select("store_key", "date_key", "product_key")
-            .where(F.col("store_key").isNotNull() & F.col("product_key").isNotNull())
-            .distinct()
-            .join(bridge, "product_key")
-            .select("store_key", "date_key", "signature_key")
-            .distinct()
-        )
-        seen = committed_batches(spark, state_path, TRIPLE_SCHEMA)
-        triples = triples.join(seen, ["store_key", "date_key", "signature_key"], "left_anti")
-        materialize(triples, target)
+        if not fs.is_committed(target):
+            materialize(batch.select("store_key", "date_key", "product_key").dropna().distinct(), target)
 
     _run(sales_stream(spark, source_dir), update, f"{root}/_checkpoint")
-    state = committed_batches(spark, state_path, TRIPLE_SCHEMA)
-    return (
-        state.join(F.broadcast(days), "date_key")
-        .groupBy("store_key", "date_range_key", "signature_key")
-        .agg(F.count(F.lit(1)).alias("store_day_count"))
-    )
+    days = cal_ops.range_days(lookups.ranges).select("date_key").distinct()
+    state = committed_batches(spark, state_path, TRIPLE_SCHEMA).join(F.broadcast(days), "date_key", "left_semi")
+    return preaggregate(state, lookups.bridge, lookups.ranges).select(*PREAGGREGATE_COLUMNS)
 
 
 # Oracle SQL: once the whole table has streamed, the fact equals the batch model fact.

@@ -47,3 +47,19 @@ def test_streams_equal_batch_on_a_partitioned_table(spark, sf0001, tmp_path):
         sales.where(F.col("date_key").isin(some)).repartition(1).write.mode("append").partitionBy("date_key").parquet(path)
         fact = ingest.sales_ingest_stream(spark, str(tmp_path))
         assert fact.count() > 0 and _rows(fact) == _rows(builds.fact_materialize(spark, str(tmp_path)))
+
+
+def test_streamed_store_days_follow_the_catalog(spark, sf0001, tmp_path):
+    _copy_other_tables(sf0001, tmp_path)
+    products = spark.read.parquet(os.path.join(sf0001, "products.parquet"))
+    sales = spark.read.parquet(os.path.join(sf0001, "sales_fact.parquet")).where("date_key > 20180000")
+    sales.write.parquet(str(tmp_path / "sales_fact.parquet"))
+    sold = [r[0] for r in sales.join(products, "product_key").groupBy("product_key").count()
+            .orderBy(F.desc("count"), "product_key").limit(2).collect()]
+    moved = F.when(F.col("product_key") == sold[1], F.lit(1)).otherwise(F.col("subcategory_key"))
+    seen = []
+    for catalog in (products.where(F.col("product_key") != sold[0]), products.withColumn("subcategory_key", moved)):
+        catalog.write.mode("overwrite").parquet(str(tmp_path / "products.parquet"))
+        seen.append(_rows(ingest.store_days_stream(spark, str(tmp_path))))
+        assert seen[-1] == _rows(builds.preagg_all_ranges(spark, str(tmp_path)))
+    assert seen[0] and seen[0] != seen[1]
