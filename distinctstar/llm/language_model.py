@@ -2,9 +2,9 @@
 
 Latent states emit word classes (hash buckets), and a word's share of its class
 comes from exact counts over the whole training corpus.  Baum-Welch counts are
-summed by class across partitions in each round; the early rounds read a
-growing share of the corpus and the last ones all of it.  The scaled forward
-recursion then gives the exact probability of each text under the model.
+summed by class across partitions in each round, and every round reads all
+training texts.  The scaled forward recursion then gives the exact probability
+of each text under the model.
 
 Word counts reach the documents in two ways: the words that make up a fixed
 share of the corpus each, whose number is bounded, are sent to every task, and
@@ -28,8 +28,7 @@ from distinctstar.llm.words import word_hashes, words
 STATES, CLASSES = 8, 2**14
 #: A word is frequent if it makes up 1 / FREQUENT of all tokens, so there are at most so many.
 FREQUENT = 2**17
-#: Parts (of 16) of the training documents that each round reads.
-ROUNDS = (2, 4, 8, 16, 16)
+ROUNDS = 5
 START_TEXTS, START_ROUNDS = 400, 12
 TOKENS_AT_ONCE = 400_000
 #: The end of a text as a token; no word contains white space.
@@ -169,7 +168,7 @@ def train(encoded: DataFrame, class_shares: np.ndarray) -> HiddenMarkovModel:
     first = learnt.orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_TEXTS).toPandas()
     model = _starting_model(_classes(first["classes"]), class_shares)
     names = [f"s{k}" for k in range(STATES)]
-    for part in ROUNDS:
+    for _ in range(ROUNDS):
         sent = encoded.sparkSession.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,9 +178,8 @@ def train(encoded: DataFrame, class_shares: np.ndarray) -> HiddenMarkovModel:
             used = np.flatnonzero(total.any(axis=1))
             yield pd.DataFrame(total[used], columns=names).assign(row=used)
 
-        read = learnt.where(F.pmod(F.xxhash64("doc_id"), F.lit(16)) < part)
         sums = (
-            read.mapInPandas(count, ", ".join(f"{n} double" for n in names) + ", row long")
+            learnt.select("classes").mapInPandas(count, ", ".join(f"{n} double" for n in names) + ", row long")
             .groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
         )
         counts = np.zeros((CLASSES + 1 + STATES, STATES))

@@ -165,6 +165,19 @@ def test_toxic_words_count_wherever_they_stand():
     assert all(spaced.score(text.replace(" ", blank)) == spaced.score(text) for blank in "\u00a0\u3000")
 
 
+def test_every_training_round_reads_all_texts(spark):
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 50, 30).astype("<u2") for _ in range(60)]
+    shares = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
+    encoded = spark.createDataFrame([(i, True, x.tobytes()) for i, x in enumerate(texts)], "doc_id long, training boolean, classes binary")
+    order = [r[0] for r in encoded.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").collect()]
+    expected = language_model._starting_model([texts[i] for i in order], shares)
+    for _ in range(5):
+        expected = language_model._model(expected.expected_counts(texts), shares)
+    found = language_model.train(encoded, shares)
+    assert np.allclose(found.emits, expected.emits) and np.allclose(found.moves, expected.moves)
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert exact_dedup.deduplicate(none).isEmpty() and near_duplicates.near_duplicate_groups(none).isEmpty()
