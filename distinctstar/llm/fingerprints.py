@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 HASH_BITS = 31
-#: Hashes below this are kept: one in eight.
-THRESHOLD = 2**HASH_BITS // 8
+#: Hashes below this are kept: one in two, as texts of a few sentences have only a few shingles in common.
+THRESHOLD = 2**HASH_BITS // 2
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

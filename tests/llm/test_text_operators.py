@@ -178,6 +178,13 @@ def test_every_training_round_reads_all_texts(spark):
     assert np.allclose(found.emits, expected.emits) and np.allclose(found.moves, expected.moves)
 
 
+def test_short_texts_resemble_their_edited_versions(spark):
+    texts = [([f"w{i}x{k}" for k in range(16)], i) for i in range(300)]
+    pairs = [(" ".join(t), " ".join(t[:10] + [f"new{i}"] * 6)) for t, i in texts]
+    alike = fingerprints.likeness(*[fingerprints.fingerprint(F.col(c)) for c in "ab"])
+    assert spark.createDataFrame(pairs, "a string, b string").where(alike == 0).count() < 15
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert exact_dedup.deduplicate(none).isEmpty() and near_duplicates.near_duplicate_groups(none).isEmpty()
