@@ -45,12 +45,18 @@ def as_replies(turns: DataFrame) -> DataFrame:
     ).withColumn("parent", F.when(F.col("message") > 1, F.col("message") - 1)).withColumn("score", F.lit(0.0))
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """``rows`` with the tree inside a struct, so that joins match a null tree with itself."""
+    return rows.withColumn("tree", F.struct("tree"))
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """(tree, leaf, message, height): the messages on each path from a leaf (height 0) to its root.
 
     Needs tree, message (unique in its tree) and parent.  A message whose
-    parent is null or not in the tree is a root.
+    parent is null or not in the tree is a root.  Null is a tree of its own.
     """
+    messages = _keyed(messages)
     nodes = messages.select("tree", "message")
     links = messages.select("tree", "message", "parent")
     up = stored(links.join(nodes.select("tree", F.col("message").alias("parent")), ["tree", "parent"])
@@ -68,7 +74,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         further = up.select("tree", F.col("message").alias("above"), F.col("above").alias("top"))
         up = stored(up.join(further, ["tree", "above"]).select("tree", "message", F.col("top").alias("above")))
         climbed *= 2
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).withColumn("tree", F.col("tree.tree"))
 
 
 def format_threads(messages: DataFrame, per_tree: int = 1, learn_from: str = "assistant") -> DataFrame:
@@ -76,12 +82,12 @@ def format_threads(messages: DataFrame, per_tree: int = 1, learn_from: str = "as
 
     Needs tree, message, parent, score, role and text.  A path's score is the
     sum of its messages' scores (null as 0); ties go to the smaller leaf.  Null
-    roles and texts count as empty.  Returns tree, leaf, score, formatted and
+    roles and texts count as empty, and null is a tree of its own.  Returns tree, leaf, score, formatted and
     loss_spans: start (from 0) and length in characters of each text whose role
     is ``learn_from``.
     """
-    paths = reply_paths(messages).join(
-        messages.select("tree", "message", F.coalesce("score", F.lit(0.0)).alias("score"),
+    paths = _keyed(reply_paths(messages)).join(
+        _keyed(messages).select("tree", "message", F.coalesce("score", F.lit(0.0)).alias("score"),
                         escape(F.coalesce("role", F.lit(""))).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text")),
         ["tree", "message"],
     )
@@ -98,7 +104,7 @@ def format_threads(messages: DataFrame, per_tree: int = 1, learn_from: str = "as
         F.first("path_score").alias("score"),
         F.sort_array(F.collect_list(F.struct((-F.col("height")).alias("at"), "turn"))).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("role") == learn_from, span))).alias("loss_spans"),
-    ).select("tree", "leaf", "score", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
+    ).select("tree.tree", "leaf", "score", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
 
 
 def read_turns(formatted: Column) -> Column:

@@ -185,6 +185,14 @@ def test_short_texts_resemble_their_edited_versions(spark):
     assert spark.createDataFrame(pairs, "a string, b string").where(alike == 0).count() < 15
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up chat turns.
+    turns = [(None, 1, "assistant", "hello"), (None, 0, "user", "hi"), (5, 0, "user", "other")]
+    threads = chat.format_threads(chat.as_replies(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")))
+    found = {r["tree"]: [t["text"] for t in r["turns"]] for r in threads.select("tree", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert found == {None: ["hi", "hello"], 5: ["other"]}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert exact_dedup.deduplicate(none).isEmpty() and near_duplicates.near_duplicate_groups(none).isEmpty()
