@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from distinctstar.llm import bpe, exact_dedup, mixing, near_duplicates, toxicity
-from distinctstar.llm.frames import documents, stored
+from distinctstar.llm.frames import documents, stored, with_row_ids
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document stays of each group that shares four fifths of its five-word shingles."""
-    return near_duplicates.without_near_duplicates(docs)
+    return with_row_ids(docs, near_duplicates.without_near_duplicates)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as its source's target asks."""
-    return mixing.lay_out(docs, mixing.plan_mix(docs))
+    return with_row_ids(docs, lambda rows: mixing.lay_out(rows, mixing.plan_mix(rows)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -178,13 +178,15 @@ def deduplicate(
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row left of each group of equal texts; all columns stay.
 
-    Rows that repeat an id are cut to one of them.
+    The row that stays is found by text and id together, so texts that share an
+    id, or have none, don't displace each other.
     """
     groups = deduplicate(docs, id_col, text_col).where("kept")
-    winners = groups.groupBy(F.col("doc_id").alias("_keep")).agg(F.count("*").alias("_rows"))
-    kept = docs.join(winners, F.col(id_col).cast("long").eqNullSafe(F.col("_keep")))
+    winners = groups.groupBy(F.col("doc_id").alias("_keep"), F.col("text_sha256").alias("_sha256")).agg(F.count("*").alias("_rows"))
+    same_text = F.sha2(lower_ascii(F.col(text_col)), 256) == F.col("_sha256")
+    kept = docs.join(winners, same_text & F.col(id_col).cast("long").eqNullSafe(F.col("_keep")))
     once = kept.where("_rows = 1").select(docs.columns)
-    return once.unionByName(kept.where("_rows > 1").select(docs.columns).dropDuplicates([id_col]))
+    return once.unionByName(kept.where("_rows > 1").dropDuplicates(["_sha256"]).select(docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

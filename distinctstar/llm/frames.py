@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)`` for a step that needs a unique doc_id in each row.
+
+    If ids are missing or repeated, the step sees a number of each row instead,
+    and the rows it returns get their own ids back.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return step(docs)
+    numbered = stored(docs.withColumnRenamed("doc_id", "_own_id").withColumn("doc_id", F.monotonically_increasing_id()))
+    return step(numbered).drop("doc_id").withColumnRenamed("_own_id", "doc_id").select(docs.columns)
+
+
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """A broadcast hint for a stored table of at most ``max_rows`` narrow rows.
 

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from distinctstar.llm import chat, exact_dedup, fingerprints, language_model, mixing, near_duplicates, quality, toxicity
 from distinctstar.llm.bpe import WordBpe
+from distinctstar.llm.frames import stored
 from distinctstar.llm.token_counts import PieceCounter, read_pieces
 from distinctstar.llm.words import shingle_set
 
@@ -193,6 +195,20 @@ def test_turns_without_a_conversation_id_are_one_conversation(spark):
     assert found == {None: ["hi", "hello"], 5: ["other"]}
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(12)]
+    ids = [None] * 4 + [7] * 4 + [1, 2, 3, 4]
+    near_copy = texts[5] + " end"
+    rows = [(i, t, "a") for i, t in zip(ids, texts)] + [(None, texts[0], "a"), (7, texts[4], "a"), (7, near_copy, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        docs = stored(stage(spark, docs, ""))
+        if stage is corpus_pipeline.drop_copies:
+            assert docs.count() == 13
+    left = {(r["doc_id"], r["text"].removesuffix(" end")) for r in docs.collect()}
+    assert left == set(zip(ids, texts))
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert exact_dedup.deduplicate(none).isEmpty() and near_duplicates.near_duplicate_groups(none).isEmpty()
