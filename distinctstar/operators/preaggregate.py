@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from distinctstar.operators.calendar import range_days
@@ -26,6 +26,56 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
 
 
+
+
+def month_of(day_key: str) -> Column:
+    return F.floor(F.col(day_key) / 100).cast("int").alias("sale_month")
+
+
+def sale_days(fact: DataFrame) -> DataFrame:
+    """(sale_month, store_key, product_key, days): the days of a month with a sale, as the bits of one number.
+
+    Day d of the month is bit d.  Repeated lines and further lines of the same
+    store, product and day change nothing.
+    """
+    return fact.groupBy(month_of("date_key"), "store_key", "product_key").agg(
+        F.expr("bit_or(shiftleft(1L, date_key % 100))").alias("days"))
+
+
+def merged_days(days: DataFrame, *by: str) -> DataFrame:
+    """Sale days combined over everything but ``by``."""
+    return days.groupBy(*by).agg(F.bit_or("days").alias("days"))
+
+
+def range_masks(ranges: DataFrame) -> DataFrame:
+    """(date_range_key, sale_month, mask): the days of each month that lie in each range."""
+    return range_days(ranges).groupBy("date_range_key", month_of("date_key")).agg(
+        F.expr("bit_or(shiftleft(1L, date_key % 100))").alias("mask"))
+
+
+def preaggregate_days(days: DataFrame, bridge: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct days per (store, range, signature) from sale days.
+
+    The bridge fans each row out to the sets containing its product, the bits of
+    a set's products are combined, and the bits inside each range are counted.
+    Every shuffle is keyed by store *and* month *and* set, so one store holding
+    a large share of the rows still spreads over many tasks.
+    """
+    masks = range_masks(ranges)
+    in_ranges = days.where("store_key IS NOT NULL").join(
+        F.broadcast(masks.select("sale_month").distinct()), "sale_month", "left_semi")
+    store_sets = merged_days(
+        in_ranges.join(broadcast_if_small(bridge.select("product_key", "signature_key")), "product_key"),
+        "store_key", "signature_key", "sale_month")
+    return (
+        store_sets.join(F.broadcast(masks), "sale_month")
+        .withColumn("in_range", F.bit_count(F.col("days").bitwiseAND(F.col("mask"))))
+        .where("in_range > 0")
+        .groupBy("store_key", "date_range_key", "signature_key")
+        .agg(F.sum("in_range").alias("store_day_count"))
+    )
+
+
 def preaggregate(
     fact: DataFrame,
     bridge: DataFrame,
@@ -34,42 +84,17 @@ def preaggregate(
 ) -> DataFrame:
     """Distinct days per (store, range, signature) in one pass over the fact.
 
-    The days of a month are the bits of one number, so a store's sales of a
-    product shrink to one row a month before anything is shuffled.  The bridge
-    then fans each row out to the sets containing its product, the bits of a
-    set's products are combined, and the bits inside each range are counted.
-    The first and last day over all ranges are a literal filter that reaches
-    the scan.  Every shuffle is keyed by store *and* month *and* product or
-    set, so one store holding a large share of the rows still spreads over many
-    tasks.  Store stays in the grain, which makes the counts additive over
+    The first and last day over all ranges are a literal filter that reaches the
+    scan.  A store's sales of a product shrink to one row a month before anything
+    is shuffled.  Store stays in the grain, which makes the counts additive over
     stores.
     """
     if range_keys is not None:
         ranges = ranges.where(F.col("date_range_key").isin([int(k) for k in range_keys]))
     bounds = day_bounds(ranges)
     if bounds is None:
-        empty = fact.sparkSession.createDataFrame(
+        return fact.sparkSession.createDataFrame(
             [], "store_key bigint, date_range_key bigint, signature_key bigint, store_day_count bigint"
         )
-        return empty
-    month = F.floor(F.col("date_key") / 100).cast("int").alias("month")
-    month_days = F.expr("bit_or(shiftleft(1L, date_key % 100)) AS days")
-    masks = range_days(ranges).groupBy("date_range_key", month).agg(month_days).withColumnRenamed("days", "mask")
-    store_products = (
-        fact.where(F.col("date_key").between(*bounds))
-        .where(F.col("store_key").isNotNull() & F.col("product_key").isNotNull())
-        .groupBy("store_key", "product_key", month)
-        .agg(month_days)
-    )
-    store_sets = (
-        store_products.join(broadcast_if_small(bridge.select("product_key", "signature_key")), "product_key")
-        .groupBy("store_key", "signature_key", "month")
-        .agg(F.bit_or("days").alias("days"))
-    )
-    return (
-        store_sets.join(F.broadcast(masks), "month")
-        .withColumn("in_range", F.bit_count(F.col("days").bitwiseAND(F.col("mask"))))
-        .where("in_range > 0")
-        .groupBy("store_key", "date_range_key", "signature_key")
-        .agg(F.sum("in_range").alias("store_day_count"))
-    )
+    rows = fact.where(F.col("date_key").between(*bounds) & F.col("store_key").isNotNull() & F.col("product_key").isNotNull())
+    return preaggregate_days(sale_days(rows), bridge, ranges)
