@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,14 +39,14 @@ MONTH_RANGE_PREFIXES = {
 DEFAULT_AS_OF = dt.date(2018, 12, 17)
 
 
-def _one_year_earlier(day: dt.date) -> dt.date:
+def one_year_earlier(day: dt.date) -> dt.date:
     try:
         return day.replace(year=day.year - 1)
     except ValueError:  # February 29 has no twin a year earlier
         return day.replace(year=day.year - 1, day=28)
 
 
-def _month_start(day: dt.date, months_back: int) -> dt.date:
+def month_start(day: dt.date, months_back: int) -> dt.date:
     index = day.year * 12 + (day.month - 1) - months_back
     return dt.date(index // 12, index % 12 + 1, 1)
 
@@ -59,10 +61,10 @@ class PeriodWindows:
         a = self.as_of
         ytd = (dt.date(a.year, 1, 1), a)
         mtd = (dt.date(a.year, a.month, 1), a)
-        three = (_month_start(a, 3), _month_start(a, 0) - dt.timedelta(days=1))
+        three = (month_start(a, 3), month_start(a, 0) - dt.timedelta(days=1))
 
         def prior(window: tuple[dt.date, dt.date]) -> tuple[dt.date, dt.date]:
-            return _one_year_earlier(window[0]), _one_year_earlier(window[1])
+            return one_year_earlier(window[0]), one_year_earlier(window[1])
 
         return {
             "ytd_flag": ytd,
@@ -243,3 +245,27 @@ def lookup_range(ranges: DataFrame, name: str) -> DataFrame:
         F.max("max_date_key").alias("max_date_key"),
         F.max("date_range_key").alias("date_range_key"),
     )
+
+
+def range_sum(ranges: Iterable[tuple[int, dt.date, dt.date]], first: dt.date, last: dt.date) -> dict[int, int] | None:
+    """Stored ranges whose days, added or taken away, are exactly those from ``first`` to ``last``.
+
+    Each range (key, first day, last day) leads from its first day to the day
+    after its last, or back when it is taken away.  The shortest way from
+    ``first`` to the day after ``last`` is the answer: 1 or -1 for each key on
+    it, or None if there is no way.
+    """
+    day = dt.timedelta(days=1)
+    steps: dict[dt.date, list[tuple[dt.date, int, int]]] = {}
+    for key, start, end in sorted(ranges):
+        steps.setdefault(start, []).append((end + day, key, 1))
+        steps.setdefault(end + day, []).append((start, key, -1))
+    ways = {first: {}}
+    waiting = deque([first])
+    while waiting:
+        at = waiting.popleft()
+        for then, key, sign in steps.get(at, []):
+            if then not in ways:
+                ways[then] = {**ways[at], key: sign}
+                waiting.append(then)
+    return ways.get(last + day)
