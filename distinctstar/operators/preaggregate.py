@@ -53,8 +53,8 @@ def range_masks(ranges: DataFrame) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, date_key % 100))").alias("mask"))
 
 
-def preaggregate_days(days: DataFrame, bridge: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Distinct days per (store, range, signature) from sale days.
+def month_counts(days: DataFrame, bridge: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct days per (month, store, range, signature) from sale days; they add up over months and stores.
 
     The bridge fans each row out to the sets containing its product, the bits of
     a set's products are combined, and the bits inside each range are counted.
@@ -67,13 +67,19 @@ def preaggregate_days(days: DataFrame, bridge: DataFrame, ranges: DataFrame) ->
     store_sets = merged_days(
         in_ranges.join(broadcast_if_small(bridge.select("product_key", "signature_key")), "product_key"),
         "store_key", "signature_key", "sale_month")
-    return (
-        store_sets.join(F.broadcast(masks), "sale_month")
-        .withColumn("in_range", F.bit_count(F.col("days").bitwiseAND(F.col("mask"))))
-        .where("in_range > 0")
-        .groupBy("store_key", "date_range_key", "signature_key")
-        .agg(F.sum("in_range").alias("store_day_count"))
-    )
+    counted = store_sets.join(F.broadcast(masks), "sale_month").withColumn(
+        "store_day_count", F.bit_count(F.col("days").bitwiseAND(F.col("mask"))).cast("long"))
+    return counted.where("store_day_count > 0").select("sale_month", *PREAGGREGATE_COLUMNS)
+
+
+def added_months(counts: DataFrame) -> DataFrame:
+    """The pre-aggregate from the counts of its months."""
+    return counts.groupBy("store_key", "date_range_key", "signature_key").agg(F.sum("store_day_count").alias("store_day_count"))
+
+
+def preaggregate_days(days: DataFrame, bridge: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct days per (store, range, signature) from sale days."""
+    return added_months(month_counts(days, bridge, ranges))
 
 
 def preaggregate(

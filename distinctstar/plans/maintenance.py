@@ -4,7 +4,6 @@ audits and data-quality reports.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import json
 
@@ -15,15 +14,15 @@ from distinctstar.functions.keys import date_of_key
 from distinctstar.operators import calendar as cal_ops
 from distinctstar.operators import dimensions as dim_ops
 from distinctstar.operators.preaggregate import preaggregate
+from distinctstar.operators.routing import match_products
 from distinctstar.plans import builds
 from distinctstar.plans.bundle import LookupBuild, Sources, current_lookups
+from distinctstar.plans.stored_days import LATE_CUTOFF
 from distinctstar.sources.schemas import NOT_NULL, SOURCE_SCHEMAS, SOURCE_TABLES, UNIQUE_FIRST_COLUMN
 from distinctstar.sources.sinks import VersionedTable, load, materialize
 from distinctstar.sources.tables import breaking_rows, check_stored_schema, read_source, source_path
 from distinctstar.workspace import FileSystem, namespace
 
-# Sale lines loaded on or after this moment arrive after the build they are merged into.
-LATE_CUTOFF = dt.datetime(2018, 12, 17)
 
 
 def _tables(spark: SparkSession, source_dir: str) -> str:
@@ -149,7 +148,7 @@ def _refresh_report(stored: DataFrame, ranges: DataFrame, keys: list[int]) -> Da
     )
 
 
-def _content_token(*tables: DataFrame) -> str:
+def content_token(*tables: DataFrame) -> str:
     """Identifies the rows of stored tables, whatever files they come from."""
     digests = []
     for table in tables:
@@ -169,7 +168,7 @@ def preagg_partition_refresh(spark: SparkSession, source_dir: str, keys: list[in
     build.build_dimensions()
     fact, bridge, ranges = (build.read(t) for t in ("fact", "signature_bridge", "date_range_dimension"))
     parts = RangePartitions(spark, f"{namespace(spark, source_dir)}/preaggregate_by_range")
-    refreshed = parts.refresh(fact, bridge, ranges, _content_token(bridge, ranges), keys)
+    refreshed = parts.refresh(fact, bridge, ranges, content_token(bridge, ranges), keys)
     return _refresh_report(parts.read(), ranges, refreshed)
 
 
@@ -243,6 +242,30 @@ def late_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+MTD_RANGE_KEY = 20181217017
+
+
+def range_refresh_after_sales(spark: SparkSession, source_dir: str, key: int = MTD_RANGE_KEY) -> DataFrame:
+    """Reload one stored range after the lines loaded since the cutoff have joined the fact.
+
+    The other ranges keep their stored rows, even where new lines fall within them.
+    """
+    lookups, src = current_lookups(spark, source_dir), Sources(spark, source_dir)
+    sales, _ = dim_ops.split_on_calendar(src.sales(), src.calendar())
+    early = dim_ops.model_fact_columns(sales.where(F.col("loaded_at") < F.lit(LATE_CUTOFF)))
+    version = content_token(lookups.bridge, lookups.ranges)
+    parts = RangePartitions(spark, f"{namespace(spark, source_dir)}/range_refresh")
+    parts.refresh(early, lookups.bridge, lookups.ranges, version)
+    refreshed = parts.refresh(dim_ops.model_fact_columns(sales), lookups.bridge, lookups.ranges, version, [key])
+    everything = match_products(lookups, lookups.products.select(F.lit(0).alias("_pcell"), "product_key")).first()["signature_key"]
+    counts = parts.read().groupBy("date_range_key").agg(
+        F.count(F.lit(1)).alias("preagg_rows"),
+        F.sum(F.when(F.col("signature_key") == everything, F.col("store_day_count"))).alias("store_days"))
+    return lookups.ranges.select("date_range_key").join(counts, "date_range_key", "left").select(
+        "date_range_key", F.col("date_range_key").isin(refreshed).alias("refreshed"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("preagg_rows", "store_days")])
+
+
 # ---------------------------------------------------------------------------
 # audits
 
@@ -426,3 +449,13 @@ SELECT r.date_range_key,
 FROM ranges r LEFT JOIN preagg p ON r.date_range_key = p.date_range_key
 GROUP BY r.date_range_key
 """
+
+RANGE_REFRESH_AFTER_SALES_SQL = "WITH " + builds.PREAGGREGATE_BY_SET_SQL.replace(
+    "FROM sales_fact f\n  JOIN range_days rd ON f.date_key = rd.date_key",
+    "FROM sales_fact f\n  JOIN range_days rd ON f.date_key = rd.date_key\n"
+    "    AND (rd.date_range_key = 20181217017 OR f.loaded_at < TIMESTAMP '2018-12-17 00:00:00')") + """
+SELECT r.date_range_key, r.date_range_key = 20181217017 AS refreshed, COUNT(p.store_key) AS preagg_rows,
+       COALESCE(SUM(p.store_day_count) FILTER (WHERE len(p.members) = (SELECT COUNT(*) FROM ext)), 0) AS store_days
+FROM ranges r LEFT JOIN preagg p ON r.date_range_key = p.date_range_key
+GROUP BY 1
+"""

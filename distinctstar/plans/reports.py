@@ -12,7 +12,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from distinctstar.functions.keys import safe_divide
@@ -525,3 +525,71 @@ SELECT 'all', NULL, NULL, COUNT(DISTINCT (store_key, date_key)), SUM(extended_am
 def fact_preview(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` delivered sale lines, in no stated order."""
     return Sources(spark, source_dir).sales().limit(n)
+
+
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each subcategory's change of year-to-date sales, split by its causes: more store days, and more sales on each.
+
+    A subcategory without sales in one of the years changed by its store days alone.
+    """
+    now, before = ytd(), prior_ytd()
+    measures = [
+        st.sales_amount().where(now, "amount"), st.sales_amount().where(before, "prior_amount"),
+        st.store_days().where(now, "days"), st.store_days().where(before, "prior_days"),
+    ]
+    cells = st.summarize(direct_star(spark, source_dir), [("product", "subcategory_code")], measures)
+    amount, prior = (F.coalesce(c, F.lit(0)).cast("decimal(29,4)") for c in ("amount", "prior_amount"))
+    change = (amount - prior).cast("decimal(29,4)")
+    rate, prior_rate = amount.cast("double") / F.col("days"), prior.cast("double") / F.col("prior_days")
+    both = F.col("days").isNotNull() & F.col("prior_days").isNotNull()
+    return cells.select(
+        "subcategory_code", change.alias("sales_change"),
+        F.when(both, (F.col("days") - F.col("prior_days")) * prior_rate).otherwise(change.cast("double")).alias("store_day_effect"),
+        F.when(both, (rate - prior_rate) * F.col("days")).otherwise(0.0).alias("rate_effect"))
+
+
+SALES_CHANGE_DRIVERS_SQL = """
+WITH prod AS (
+  SELECT p.product_key, COALESCE(s.subcategory_code, 99) AS subcategory_code
+  FROM products p LEFT JOIN product_subcategories s ON p.subcategory_key = s.subcategory_key),
+c AS (
+  SELECT subcategory_code, date_key // 10000 AS y, CAST(COALESCE(SUM(extended_amount), 0) AS DECIMAL(29,4)) AS amount,
+         COUNT(DISTINCT (store_key, date_key)) AS days
+  FROM sales_fact f LEFT JOIN prod p ON f.product_key = p.product_key
+  WHERE date_key BETWEEN 20180101 AND 20181217 OR date_key BETWEEN 20170101 AND 20171217 GROUP BY 1, 2),
+n AS (SELECT * FROM c WHERE y = 2018), b AS (SELECT * FROM c WHERE y = 2017),
+j AS (
+  SELECT COALESCE(n.subcategory_code, b.subcategory_code) AS subcategory_code, COALESCE(n.amount, 0) - COALESCE(b.amount, 0) AS sales_change,
+         n.days - b.days AS more_days, n.days, CAST(n.amount AS DOUBLE) / n.days AS rate, CAST(b.amount AS DOUBLE) / b.days AS prior_rate
+  FROM n FULL JOIN b ON n.subcategory_code IS NOT DISTINCT FROM b.subcategory_code)
+SELECT subcategory_code, sales_change, COALESCE(more_days * prior_rate, CAST(sales_change AS DOUBLE)) AS store_day_effect,
+       COALESCE((rate - prior_rate) * days, 0.0) AS rate_effect
+FROM j
+"""
+
+
+def store_days_by_load_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each sale month's store days became known in each month of loading."""
+    src = Sources(spark, source_dir)
+    days = F.broadcast(src.calendar().select("date_key", F.trunc("full_date", "month").alias("sale_month")))
+    known = src.sales().groupBy("store_key", "date_key").agg(F.min("loaded_at").alias("known_at")).join(days, "date_key")
+    added = known.groupBy("sale_month", F.to_date(F.date_trunc("month", "known_at")).alias("load_month")).agg(
+        F.count(F.lit(1)).alias("new_store_days"))
+    so_far = Window.partitionBy("sale_month").orderBy("load_month")
+    everything = F.sum("new_store_days").over(Window.partitionBy("sale_month"))
+    return added.withColumn("known_store_days", F.sum("new_store_days").over(so_far)).withColumn(
+        "known_share", F.col("known_store_days") / everything)
+
+
+STORE_DAYS_BY_LOAD_MONTH_SQL = """
+WITH known AS (
+  SELECT store_key, date_key, MIN(loaded_at) AS known_at FROM sales_fact
+  WHERE try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') IS NOT NULL GROUP BY 1, 2),
+added AS (
+  SELECT date_trunc('month', strptime(CAST(date_key AS VARCHAR), '%Y%m%d'))::DATE AS sale_month,
+         date_trunc('month', known_at)::DATE AS load_month, COUNT(*) AS new_store_days FROM known GROUP BY 1, 2)
+SELECT *, CAST(SUM(new_store_days) OVER (PARTITION BY sale_month ORDER BY load_month) AS BIGINT) AS known_store_days,
+       SUM(new_store_days) OVER (PARTITION BY sale_month ORDER BY load_month)
+         / SUM(new_store_days) OVER (PARTITION BY sale_month) AS known_share
+FROM added
+"""

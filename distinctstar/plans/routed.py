@@ -385,3 +385,18 @@ SELECT category_code, country, cur_store_days, prior_store_days, cur_amount, pri
        TRUE AS cur_hit, TRUE AS prior_hit
 FROM per
 """
+
+
+def store_days_by_territory_routed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-to-date store days by sales territory and category; territories are not stored, so all come from the fact."""
+    by = [("territory", "territory_group"), ("territory", "territory_region"), ("product", "category_code")]
+    return _routed_store_days_by(spark, source_dir, by, ytd())
+
+
+STORE_DAYS_BY_TERRITORY_ROUTED_SQL = "WITH " + builds.PRODUCT_ROWS_SQL + """
+SELECT t.territory_group, t.territory_region, p.category_code, COUNT(DISTINCT (f.store_key, f.date_key)) AS store_day_count,
+       FALSE AS hit
+FROM sales_fact f LEFT JOIN prod p ON f.product_key = p.product_key
+LEFT JOIN sales_territories t ON f.territory_key = t.territory_key
+WHERE f.date_key BETWEEN 20180101 AND 20181217 GROUP BY 1, 2, 3
+"""

@@ -124,8 +124,14 @@ class FileSystem:
             status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()
         )
 
-    def fingerprint(self, paths: list[str]) -> str:
-        """Digest of the sizes and modification times of all data files at or below ``paths``."""
+    def names(self, path: str) -> list[str]:
+        """The visible files and folders directly below ``path``."""
+        fs, jpath = self._fs(path)
+        found = fs.listStatus(jpath) if fs.exists(jpath) else []
+        return sorted(n for n in (status.getPath().getName() for status in found) if not n.startswith(("_", ".")))
+
+    def data_files(self, paths: list[str]) -> list[str]:
+        """All data files at or below ``paths``, each as its path, size and modification time."""
         parts = []
         for path in sorted(paths):
             fs, jpath = self._fs(path)
@@ -134,7 +140,11 @@ class FileSystem:
                 status = files.next()
                 if not status.getPath().getName().startswith(("_", ".")):
                     parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-        return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+        return sorted(parts)
+
+    def fingerprint(self, paths: list[str]) -> str:
+        """Digest of the sizes and modification times of all data files at or below ``paths``."""
+        return hashlib.sha1("\n".join(self.data_files(paths)).encode("utf-8")).hexdigest()[:16]
 
     def is_folder(self, path: str) -> bool:
         fs, jpath = self._fs(path)

@@ -8,9 +8,10 @@ import shutil
 from pyspark.sql import functions as F
 
 from distinctstar.plans import builds, maintenance
+from distinctstar.plans.stored_days import SaleDays
 from distinctstar.sources.schemas import SOURCE_TABLES
 from distinctstar.streaming import ingest
-from distinctstar.workspace import FileSystem
+from distinctstar.workspace import FileSystem, namespace
 
 
 def _copy_other_tables(source, target):
@@ -63,3 +64,34 @@ def test_streamed_store_days_follow_the_catalog(spark, sf0001, tmp_path):
         seen.append(_rows(ingest.store_days_stream(spark, str(tmp_path))))
         assert seen[-1] == _rows(builds.preagg_all_ranges(spark, str(tmp_path)))
     assert seen[0] and seen[0] != seen[1]
+
+
+def test_streams_start_over_when_read_files_are_rewritten(spark, sf0001, tmp_path):
+    _copy_other_tables(sf0001, tmp_path)
+    sales = spark.read.parquet(os.path.join(sf0001, "sales_fact.parquet")).where("date_key > 20180000")
+    path = str(tmp_path / "sales_fact.parquet")
+    sales.repartition(4).write.parquet(path)
+    jobs = [(ingest.sales_ingest_stream, builds.fact_materialize), (ingest.store_days_stream, builds.preagg_all_ranges)]
+    for stream, batch in jobs:
+        assert _rows(stream(spark, str(tmp_path))) == _rows(batch(spark, str(tmp_path)))
+    sales.where("order_quantity > 1").coalesce(1).write.mode("overwrite").parquet(path)
+    for stream, batch in jobs:
+        assert _rows(stream(spark, str(tmp_path))) == _rows(batch(spark, str(tmp_path)))
+
+
+def test_a_streamed_file_changes_only_its_months(spark, sf0001, tmp_path):
+    _copy_other_tables(sf0001, tmp_path)
+    sales = spark.read.parquet(os.path.join(sf0001, "sales_fact.parquet"))
+    path = str(tmp_path / "sales_fact.parquet")
+    sales.where("date_key < 20181201 OR line_number = 1").write.parquet(path)
+    ingest.store_days_stream(spark, str(tmp_path))
+    root = f"{namespace(spark, str(tmp_path))}/streams/sale_days"
+    with ingest.stream_state(spark, str(tmp_path), "sale_days") as folder:
+        stored = SaleDays(spark, f"{folder}/sale_days")
+    assert folder.startswith(root)
+    before = stored.manifest()["folders"]
+    sales.where("date_key >= 20181201 AND line_number > 1").write.mode("append").parquet(path)
+    found = ingest.store_days_stream(spark, str(tmp_path))
+    assert _rows(found) == _rows(builds.preagg_all_ranges(spark, str(tmp_path)))
+    after = stored.manifest()["folders"]
+    assert {month for month in after if after[month] != before.get(month)} == {"201812"}
