@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from distinctstar.llm.frames import documents, small_side, stored
@@ -250,9 +250,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     copies = stored(profiles.select("doc_id", "set_id").join(sets.where("n > 1"), "set_id")
                     .where("doc_id != copy_of").select("doc_id", "copy_of").distinct())
     filed = profiles.join(small_side(copies, SMALL_ROWS), "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
-    cells = stored(filed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-                   .where("hub != last").select("key", "hub"))
-    members = stored(filed.join(small_side(cells, SMALL_ROWS), "key").select("hub", "doc_id").distinct())
+    # Most keys belong to one document, so each row is shuffled once, and its cell is found where it arrives.
+    cell = Window.partitionBy("key")
+    members = stored(filed.select("doc_id", F.min("doc_id").over(cell).alias("hub"), F.max("doc_id").over(cell).alias("last"))
+                     .where("hub != last").select("hub", "doc_id").distinct())
     points = content_of(members, "point", lambda x: point(x).astype("<u2").tobytes())
     near = stored(_meetings(members, points, "point").groupBy("hub", "block", "other")
                   .applyInPandas(keep_near(percent), "hub long, doc_id long").distinct())
