@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,7 +35,8 @@ from distinctstar.llm.frames import documents
 #: How the rank files' tokenizer cuts a text: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 400_000
+COMMON = 0x250
 WORD_BITS = 9
 LOW_BITS = (1 << WORD_BITS) - 1
 BITS = [1 << k for k in range(1 << WORD_BITS)]
@@ -41,22 +44,34 @@ ENCODED_SCHEMA = "doc_id long, ids binary, decoded binary"
 
 
 class PieceEncoder(dict):
-    """Packed token ids of pieces, worked out when first asked for."""
+    """Packed token ids of pieces, worked out when first asked for.
+
+    Pieces seen lately are remembered; see ``forget``.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
         #: Buckets are numbered from the highest rank down, so that the lowest rank is the first bit set from the top.
         self.last = max(ranks.values())
         self.bucket_of = {token: self.last - rank for token, rank in ranks.items()}
         self.words = [0] * ((self.last >> WORD_BITS) + 1)
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        packed = self[piece] = array("I", self._merge(data) if whole is None else [whole]).tobytes()
+        packed = self.older.pop(piece, None)
+        if packed is None:
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            packed = array("I", self._merge(data) if whole is None else [whole]).tobytes()
+        self[piece] = packed
         return packed
 
+    def forget(self) -> None:
+        """Drops the pieces not asked for since the last call, and starts to watch the others."""
+        self.older = dict(self)
+        self.clear()
+
     def _merge(self, data: bytes) -> list[int]:
         """The tokens of a piece.
 
@@ -65,13 +80,12 @@ class PieceEncoder(dict):
         ``filled`` the words that are not zero.
         """
         bucket_of, size, words, filled = self.bucket_of.get, len(data), self.words, 0
-        end, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        waiting = [bucket_of(data[k : k + 2]) for k in range(size)]
-        waiting[-1] = None
+        end, before, waiting = [*range(1, size + 1), size], [*range(-1, size)], [None] * size
         buckets: dict[int, list[int]] = {}
-        fresh = enumerate(waiting)
+        changed = range(size - 1)
         while True:
-            for k, bucket in fresh:
+            for k in changed:
+                waiting[k] = bucket = bucket_of(data[k : end[end[k]]]) if end[k] < size else None
                 if bucket is None:
                     continue
                 if bucket in buckets:
@@ -82,7 +96,7 @@ class PieceEncoder(dict):
                     words[word] |= BITS[bucket & LOW_BITS]
                     filled |= BITS[word]
             if not filled:
-                return [self.ranks[data[k:e]] for k, e in enumerate(end) if e]
+                return [self.ranks[data[k:e]] for k, e in enumerate(end[:size]) if e]
             word = filled.bit_length() - 1
             bit = words[word].bit_length() - 1
             bucket = word << WORD_BITS | bit
@@ -93,19 +107,26 @@ class PieceEncoder(dict):
                 words[word] ^= BITS[bit]
                 if not words[word]:
                     filled ^= BITS[word]
-            fresh = ()
-            if waiting[left] == bucket:
-                right = end[left]
-                after = end[left] = end[right]
-                end[right], waiting[right], waiting[left] = 0, None, None
-                if after < size:
-                    before[after] = left
-                    waiting[left] = bucket_of(data[left : end[after]])
-                    fresh = ((left, waiting[left]),)
-                first = before[left]
-                if first >= 0:
-                    waiting[first] = bucket_of(data[first:after])
-                    fresh += ((first, waiting[first]),)
+            if waiting[left] != bucket:
+                changed = ()
+                continue
+            right = end[left]
+            after = end[left] = end[right]
+            before[after] = left
+            end[right], waiting[right] = 0, None
+            changed = (before[left], left) if left else (left,)
+
+
+def common_pattern() -> str:
+    """The split pattern with its classes written out, for texts of characters below U+0250 only."""
+    def members(kind: str) -> str:
+        return "".join(c for c in map(chr, range(COMMON)) if unicodedata.category(c)[0] == kind)
+
+    letters, digits, space = members("L"), members("N"), "\t-\r \x85\xa0"
+    pattern = SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{space}{letters}{digits}]")
+    for name, found in ((r"\p{L}", letters), (r"\p{N}", digits), (r"\s", space), (r"\S", "^" + space)):
+        pattern = pattern.replace(name, f"[{found}]")
+    return pattern
 
 
 class CharacterClasses:
@@ -141,12 +162,13 @@ class ByteBpe:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         self.pieces = PieceEncoder(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.find = regex.compile(SPLIT_PATTERN).findall
+        self.find, self.find_common = regex.compile(SPLIT_PATTERN).findall, re.compile(common_pattern()).findall
+        self.uncommon = re.compile(f"[^\0-{chr(COMMON - 1)}]").search
         self.classes = CharacterClasses()
 
     def split(self, text: str) -> list[str]:
-        if text.isascii():
-            return self.find(text)
+        if text.isascii() or not self.uncommon(text):
+            return self.find_common(text)
         self.classes.learn(text)
         read_as = text.translate(self.classes.stand_ins) if self.classes.stand_ins else text
         pieces = self.find(read_as)
@@ -159,7 +181,7 @@ class ByteBpe:
         """The ids of a text, each as four bytes, the lowest first."""
         packed = b"".join(map(self.pieces.__getitem__, self.split(text or "")))
         if len(self.pieces) > MAX_REMEMBERED:
-            self.pieces.clear()
+            self.pieces.forget()
         return packed
 
     def decode(self, ids: bytes) -> bytes:
