@@ -54,19 +54,18 @@ def store_days_in_windows(lookups: Lookups, windows: dict[int, Window], by: str)
         .join(F.broadcast(terms), "date_range_key").join(sets, "signature_key")
         .groupBy("window", by).agg(F.sum(F.col("sign") * F.col("store_day_count")).alias("store_days"))
     )
-    missing = sets.where("signature_key IS NULL").select(by)
+    missing = sets.where("signature_key IS NULL").select(F.struct(by).alias("value"), F.lit(True).alias("is_missing"))
     every = {window for window, found in sums.items() if found is None}
     direct = None
     if every or not missing.isEmpty():
         asked = spark.createDataFrame([(w, *(int(f"{d:%Y%m%d}") for d in days), w in every) for w, days in windows.items()],
                                       "window int, first int, last int, all_values boolean")
-        named = lookups.products.select("product_key", by).join(
-            missing.withColumn("_missing", F.lit(True)), F.col(by).eqNullSafe(missing[by]), "left").drop(missing[by])
+        named = lookups.products.select("product_key", by, F.struct(by).alias("value")).join(missing, "value", "left")
         first, last = min(d for d, _ in windows.values()), max(d for _, d in windows.values())
         direct = (
             lookups.fact.where(F.col("date_key").between(int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}")))
             .join(F.broadcast(asked), F.col("date_key").between(F.col("first"), F.col("last")))
-            .join(named, "product_key").where("all_values OR _missing")
+            .join(named, "product_key").where("all_values OR is_missing")
             .groupBy("window", by).agg(F.count_distinct("store_date").alias("store_days"))
         )
     return (stored if direct is None else stored.unionByName(direct)).where("store_days > 0")

@@ -39,9 +39,10 @@ class FileImport:
         arrived = sorted(name for name, state in states.items() if known.get(name, {}).get("state") != state)
         run = f"{self.root}/staged/run={hashlib.sha1(json.dumps([[n, states[n]] for n in arrived]).encode()).hexdigest()[:16]}"
         if arrived and not self.fs.is_committed(run):
-            below = F.substring_index(F.col("_metadata.file_path"), f"/{folder.rsplit('/', 1)[-1]}/", -1)
+            path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+            below = F.substring_index(path, folder.split(":", 1)[-1].lstrip("/") + "/", -1)
             rows = self.spark.read.schema(self.schema).parquet(*[f"{folder}/{name}" for name in arrived])
-            materialize(rows.select("*", F.md5(F.url_decode(F.substring_index(below, "/", 1))).alias("_file")), run, partition_by=["_file"])
+            materialize(rows.select("*", F.md5(F.substring_index(below, "/", 1)).alias("_file")), run, partition_by=["_file"])
         staged = set(self.fs.list_dirs(run)) if arrived else set()
         listed = {}
         for name, state in states.items():
