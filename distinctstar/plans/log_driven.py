@@ -58,7 +58,7 @@ def extended_lookups(spark: SparkSession, source_dir: str, least: int) -> Lookup
                             .select("product_key", "signature_key"))
     days = current_sale_days(spark, source_dir).read()
     counts = versions.write(version, "preaggregate", preaggregate_days(days, spark.read.parquet(bridge[0]), base.ranges),
-                            partition_by=["date_range_key"])
+                            sort_within=["date_range_key", "signature_key"])
     parts = parts_of(build)
     for table, part in (("signatures", signatures), ("bridge", bridge), ("preaggregate", counts)):
         parts[table].append(part)
@@ -95,7 +95,7 @@ def preagg_prune_from_log(spark: SparkSession, source_dir: str, least: int = 1)
         parts["signatures"] = [versions.write(version, "signature_dimension", base.signatures.join(everything, "signature_key", "left_semi"))]
         parts["bridge"] = [versions.write(version, "signature_bridge", base.bridge.join(kept, "signature_key", "left_semi"))]
         parts["preaggregate"] = [versions.write(version, "preaggregate", base.preaggregate.join(kept, "signature_key", "left_semi"),
-                                                partition_by=["date_range_key"])]
+                                                sort_within=["date_range_key", "signature_key"])]
         versions.publish(version, parts)
     return report.select("product_keys", "hits", "preagg_rows", "kept")
 

@@ -18,6 +18,7 @@ from distinctstar.plans import (
     log_driven,
     maintenance,
     reports,
+    roll_forward,
     routed,
     selections,
     stored_days,
@@ -32,6 +33,7 @@ JOBS = [
     (stored_days.missed_selections_from_days, stored_days.MISSED_SELECTIONS_FROM_DAYS_SQL),
     (log_driven.preagg_extend_from_log, log_driven.PREAGG_EXTEND_FROM_LOG_SQL),
     (log_driven.preagg_prune_from_log, log_driven.PREAGG_PRUNE_FROM_LOG_SQL),
+    (roll_forward.as_of_roll_forward, roll_forward.AS_OF_ROLL_FORWARD_SQL),
     (derived_periods.closed_period_report, derived_periods.CLOSED_PERIOD_REPORT_SQL),
     (customers.distinct_customers_routed, customers.DISTINCT_CUSTOMERS_ROUTED_SQL),
     (hierarchies.hierarchy_report, hierarchies.HIERARCHY_REPORT_SQL),
