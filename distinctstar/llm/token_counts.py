@@ -10,6 +10,7 @@ blanks, and each task counts a distinct segment once.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -77,15 +78,30 @@ def read_pieces(model_file: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()) if not special(i)]
 
 
+def log_probabilities(pieces: list[tuple[str, float]]) -> list[tuple[str, float]]:
+    """Pieces with log probabilities for scores.
+
+    A vocabulary of merges only ranks its pieces, by whole numbers downwards.
+    Their probabilities then follow Zipf's law: in inverse proportion to the
+    rank.  Other scores are log probabilities already and stay.
+    """
+    if not all(float(score).is_integer() for _, score in pieces):
+        return pieces
+    top = max(score for _, score in pieces)
+    total = math.log(math.fsum(1 / (top - score + 1) for _, score in pieces))
+    return [(piece, -math.log(top - score + 1) - total) for piece, score in pieces]
+
+
 def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, log_score) of each whole text.
+    """(doc_id, n_tokens, log_score) of each whole text; log_score is its best segmentation's log probability.
 
-    Null and empty texts have no tokens.  The vocabulary file is read here and
-    sent to the tasks; by default it is piece_bpe_32k.model in the folder that
-    TOKENIZER_DIR names, whose scores are taken as unigram scores.
+    Each row is counted on its own, so repeated rows and ids stay.  Null and
+    empty texts have no tokens and score 0.  The vocabulary file is read here
+    and sent to the tasks; by default it is piece_bpe_32k.model in the folder
+    that TOKENIZER_DIR names.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(path))
+    pieces = docs.sparkSession.sparkContext.broadcast(log_probabilities(read_pieces(path)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PieceCounter(pieces.value)

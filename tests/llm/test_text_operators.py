@@ -15,7 +15,7 @@ import corpus_pipeline
 from distinctstar.llm import chat, exact_dedup, fingerprints, language_model, mixing, near_duplicates, quality, toxicity
 from distinctstar.llm.bpe import WordBpe
 from distinctstar.llm.frames import stored
-from distinctstar.llm.token_counts import PieceCounter, read_pieces
+from distinctstar.llm.token_counts import PieceCounter, count_tokens, log_probabilities, read_pieces
 from distinctstar.llm.words import shingle_set
 
 SCHEMA = "doc_id long, text string, source string, lang string, kept string"
@@ -130,14 +130,27 @@ def test_encoding_equals_the_library():
         assert own.decode(packed) == library.decode(ids, skip_special_tokens=False)
 
 
-def test_token_counts_equal_the_library():
-    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    as_bytes = [(f"<0x{b:02X}>", -2e9) for b in range(256)]
+def _unigram_library(pieces):
+    as_bytes = [(f"<0x{b:02X}>", -100.0) for b in range(256)]
     library = Tokenizer(models.Unigram([("<unk>", 0.0), *as_bytes, *pieces], 0, True))
-    counter = PieceCounter(pieces)
+    return lambda text: len(library.encode("▁" + text.replace(" ", "▁")).ids) if text else 0
+
+
+def test_token_counts_equal_the_library():
+    pieces = log_probabilities(read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    assert np.isclose(np.exp([score for _, score in pieces]).sum(), 1)
+    assert log_probabilities([("a", -0.5), ("b", -1.0)]) == [("a", -0.5), ("b", -1.0)]
+    counter, expected = PieceCounter(pieces), _unigram_library(pieces)
     for text in _odd_texts():
-        ids = library.encode("▁" + text.replace(" ", "▁")).ids if text else []
-        assert counter.count(text)[0] == len(ids)
+        assert counter.count(text)[0] == expected(text)
+
+
+def test_token_counts_of_a_table(spark, docs, rows):
+    expected = _unigram_library(log_probabilities(read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))))
+    found = count_tokens(docs.union(docs)).collect()
+    assert sorted((r["doc_id"], r["n_tokens"]) for r in found) == sorted(2 * [(r[0], expected(r[1])) for r in rows])
+    assert all(r["log_score"] < 0 if r["n_tokens"] else r["log_score"] == 0 for r in found)
+    assert count_tokens(docs.where("false")).isEmpty()
 
 
 def test_held_out_accuracy(spark):
