@@ -97,3 +97,31 @@ def test_missed_selections_equal_a_count_by_hand(spark, star):
             expected[number] = len(found)
     got = selections.missed_store_days(SimpleNamespace(fact=star.fact, calendar=star.calendar, products=star.products), log)
     assert {r["selection_id"]: r["store_days"] for r in got.collect()} == expected
+
+
+def test_only_the_most_telling_entry_of_a_filter_is_spread_over_products(spark):
+    products = spark.range(2000).select(
+        F.col("id").alias("product_key"), F.lit("red").alias("color"), F.concat(F.lit("m"), "id").alias("model_name"),
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("subcategory", "string"), ("category", "string"), ("product_line", "string"), ("subcategory_code", "int"),
+            ("category_code", "int"), ("finished_goods_flag", "boolean"))])
+    asked = [(n, [("color", ["Red"]), ("model_name", [f"M{n}", "m7"])]) for n in range(50)] + [
+        (50, [("color", ["red"]), ("model_name", [])]), (51, [("color", ["blue"]), ("model_name", ["m1"])])]
+    log = spark.createDataFrame(asked, "selection_id long, product_filter array<struct<attribute:string,values:array<string>>>")
+    found = selections.selected_products(products, log)
+    assert {tuple(r) for r in found.collect()} == {(n, p) for n in range(50) for p in (n, 7)}
+    rows = []
+
+    def visit(plan):
+        metrics = plan.metrics()
+        if metrics.contains("numOutputRows"):
+            rows.append(metrics.apply("numOutputRows").value())
+        if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            visit(plan.executedPlan())
+        elif plan.getClass().getSimpleName().endswith("QueryStageExec"):
+            visit(plan.plan())
+        for i in range(plan.children().size()):
+            visit(plan.children().apply(i))
+
+    visit(found._jdf.queryExecution().executedPlan())
+    assert max(rows, default=0) < 50 * 2000
