@@ -110,18 +110,36 @@ def test_only_the_most_telling_entry_of_a_filter_is_spread_over_products(spark):
     log = spark.createDataFrame(asked, "selection_id long, product_filter array<struct<attribute:string,values:array<string>>>")
     found = selections.selected_products(products, log)
     assert {tuple(r) for r in found.collect()} == {(n, p) for n in range(50) for p in (n, 7)}
-    rows = []
+    assert 0 < max(plan_metrics(found, "numOutputRows")) < 50 * 2000
+
+
+def test_a_store_selling_daily_is_shuffled_once_a_month(spark):
+    sales = spark.range(0, 3000, 1, 1).select(
+        F.lit(1).cast("long").alias("product_key"), (20180101 + F.col("id") % 30).cast("int").alias("date_key"),
+        F.floor(F.col("id") / 30).alias("store_key"), F.lit(1).cast("long").alias("order_quantity"),
+        F.lit(2).cast("decimal(19,4)").alias("extended_amount")
+    ).withColumn("store_date", F.col("store_key") * 100000000 + F.col("date_key"))
+    days = spark.range(30).select((20180101 + F.col("id")).cast("int").alias("date_key"))
+    star = st.Star(fact=sales, products=spark.createDataFrame([(1, "red")], "product_key long, color string"), calendar=days)
+    counted = st.summarize(star, [("product", "color")], [st.store_days()])
+    assert [tuple(r) for r in counted.collect()] == [("red", 3000)]
+    assert 0 < max(plan_metrics(counted, "shuffleRecordsWritten")) <= 100
+
+
+def plan_metrics(df, name):
+    """The values of a metric over the operators of a collected frame's final plan."""
+    found = []
 
     def visit(plan):
-        metrics = plan.metrics()
-        if metrics.contains("numOutputRows"):
-            rows.append(metrics.apply("numOutputRows").value())
-        if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        kind = plan.getClass().getSimpleName()
+        if plan.metrics().contains(name):
+            found.append(plan.metrics().apply(name).value())
+        if kind == "AdaptiveSparkPlanExec":
             visit(plan.executedPlan())
-        elif plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        elif kind.endswith("QueryStageExec"):
             visit(plan.plan())
         for i in range(plan.children().size()):
             visit(plan.children().apply(i))
 
-    visit(found._jdf.queryExecution().executedPlan())
-    assert max(rows, default=0) < 50 * 2000
+    visit(df._jdf.queryExecution().executedPlan())
+    return found
