@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from distinctstar.functions.keys import date_of_key
 from distinctstar.operators import calendar as cal_ops
 from distinctstar.operators import dimensions as dim_ops
-from distinctstar.operators.preaggregate import preaggregate
-from distinctstar.operators.routing import match_products
+from distinctstar.operators.preaggregate import month_of, preaggregate, with_sets
+from distinctstar.operators.routing import Lookups, match_products
 from distinctstar.plans import builds
 from distinctstar.plans.bundle import LookupBuild, Sources, current_lookups
 from distinctstar.plans.stored_days import LATE_CUTOFF
@@ -269,20 +269,33 @@ def range_refresh_after_sales(spark: SparkSession, source_dir: str, key: int = M
 # ---------------------------------------------------------------------------
 # audits
 
+def _days_by_month(lookups: Lookups) -> DataFrame:
+    """Distinct days per (store, month, range, signature), counted day by day from the fact.
+
+    The sale lines are dealt out by store and month before they are fanned out to
+    product sets, so their copies are counted where they are made.  A day belongs
+    to one month, so the counts add up.
+    """
+    days = F.broadcast(cal_ops.range_days(lookups.ranges))
+    lines = lookups.fact.join(F.broadcast(days.select("date_key").distinct()), "date_key", "left_semi").select(
+        "store_key", "product_key", "date_key", month_of("date_key"))
+    listed = with_sets(lines, lookups.bridge, "signature_key", lines.count(), "store_key", "sale_month")
+    return (
+        listed.withColumn("signature_key", F.explode("sets")).join(days, "date_key")
+        .groupBy("store_key", "sale_month", "date_range_key", "signature_key")
+        .agg(F.count_distinct("date_key").alias("direct"))
+    )
+
+
 def routed_direct_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per range: stored counts against counts recomputed straight from the fact."""
     lookups = current_lookups(spark, source_dir)
-    days = cal_ops.range_days(lookups.ranges)
-    recomputed = (
-        lookups.fact.join(F.broadcast(days), "date_key")
-        .join(lookups.bridge, "product_key")
-        .groupBy("store_key", "date_range_key", "signature_key")
-        .agg(F.count_distinct("date_key").alias("direct"))
-    )
-    stored = lookups.preaggregate.select(
-        "store_key", "date_range_key", "signature_key", F.col("store_day_count").alias("stored")
+    key = ("store_key", "date_range_key", "signature_key")
+    compared = (
+        lookups.preaggregate.select(*key, F.col("store_day_count").alias("stored"), F.lit(None).cast("long").alias("direct"))
+        .unionByName(_days_by_month(lookups).select(*key, F.lit(None).cast("long").alias("stored"), "direct"))
+        .groupBy(*key).agg(F.sum("stored").alias("stored"), F.sum("direct").alias("direct"))
     )
-    compared = stored.join(recomputed, ["store_key", "date_range_key", "signature_key"], "full")
     per_range = compared.groupBy("date_range_key").agg(
         F.count(F.lit(1)).alias("rows_checked"),
         F.sum((~F.col("stored").eqNullSafe(F.col("direct"))).cast("long")).alias("mismatches"),

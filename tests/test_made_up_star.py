@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from distinctstar.operators import star as st
 from distinctstar.operators.routing import StarRouter
-from distinctstar.plans import selections
+from distinctstar.plans import maintenance, selections
 
 DAYS = [dt.date(2018, 1, 30) + dt.timedelta(n) for n in range(6)]
 PRODUCTS = {1: "red", 2: "blue", 3: "red"}
@@ -126,6 +126,20 @@ def test_a_store_selling_daily_is_shuffled_once_a_month(spark):
     assert 0 < max(plan_metrics(counted, "shuffleRecordsWritten")) <= 100
 
 
+def test_the_audit_shuffles_months_not_days_per_product_set(spark, monkeypatch):
+    sold = spark.range(60).select(
+        F.lit(1).cast("long").alias("product_key"), (20180101 + F.col("id") % 30).cast("int").alias("date_key"), F.floor(F.col("id") / 30).alias("store_key"))
+    stored = [(store, 7, s, 29 if (store, s) == (1, 3) else 30) for store in (0, 1) for s in range(20)]
+    lookups = SimpleNamespace(
+        fact=sold, bridge=spark.range(20).select(F.lit(1).cast("long").alias("product_key"), F.col("id").alias("signature_key")),
+        ranges=spark.createDataFrame([(7, 20180101, 20180131)], "date_range_key long, min_date_key int, max_date_key int"),
+        preaggregate=spark.createDataFrame(stored, "store_key long, date_range_key long, signature_key long, store_day_count long"))
+    monkeypatch.setattr(maintenance, "current_lookups", lambda *_: lookups)
+    audit = maintenance.routed_direct_audit(spark, "")
+    assert [tuple(r) for r in audit.collect()] == [(7, 40, 1)]
+    assert 0 < sum(plan_metrics(audit, "shuffleRecordsWritten")) < 300
+
+
 def plan_metrics(df, name):
     """The values of a metric over the operators of a collected frame's final plan."""
     found = []
