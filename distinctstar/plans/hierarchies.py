@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from distinctstar.functions.keys import safe_divide
+from distinctstar.operators.star import with_store_days
 from distinctstar.plans import builds
 from distinctstar.plans.reports import direct_star
 
@@ -20,35 +21,28 @@ HIERARCHIES = {
 def hierarchy_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and store days at every level of each hierarchy, in display order.
 
-    The fact is read once: lines of one store day and product attributes are
-    added up first, and grouping sets then give all levels, with store days
-    counted afresh at each.  A position is the number of rows before the upper
+    The fact is read once and dealt out by store and month before each line is
+    listed under all levels, so store days are counted afresh at each level
+    where the lines lie.  A position is the number of rows before the upper
     value plus the place within it, so no task sorts a whole hierarchy.
     """
     star = direct_star(spark, source_dir)
-    columns = [c for levels in HIERARCHIES.values() for c in levels]
     attributes = [("date" if h == "Calendar" else "product", c) for h, levels in HIERARCHIES.items() for c in levels]
     rows = star.rows({}, [*attributes, ("date", "month_number")]).where("calendar_year IS NOT NULL")
-    sold = rows.groupBy(*columns, "month_number", "store_date").agg(
-        F.sum("order_quantity").alias("quantity"), F.sum("extended_amount").alias("amount"))
-    # the month's number goes with its name
-    levels = [[]] + [s for upper, lower in HIERARCHIES.values()
-                     for s in ([upper], [upper, lower] + (["month_number"] if lower == "month_name" else []))]
-    cells = sold.groupingSets([[F.col(c) for c in level] for level in levels], *[F.col(c) for c in [*columns, "month_number"]]).agg(
-        *[F.grouping(c).alias(f"_{c}") for c in columns],
-        F.sum("quantity").cast("long").alias("sales_quantity"), F.sum("amount").cast("decimal(29,4)").alias("sales_amount"),
-        F.count_distinct("store_date").alias("store_day_count"))
-    total = F.lit(True)
-    for upper, _ in HIERARCHIES.values():
-        total = total & (F.col(f"_{upper}") == 1)
-    named = [
-        F.when(total | (F.col(f"_{upper}") == 0), F.struct(
-            F.lit(name).alias("hierarchy"), (2 - F.col(f"_{upper}") - F.col(f"_{lower}")).cast("int").alias("level"),
-            F.col(upper).cast("string").alias("upper"), F.col(lower).alias("lower"),
-            F.when(F.lit(name == "Calendar"), F.col("month_number")).alias("rank")))
-        for name, (upper, lower) in HIERARCHIES.items()
+    none = F.lit(None).cast("string")
+    levels = [
+        F.struct(
+            F.lit(name).alias("hierarchy"), F.lit(level).alias("level"),
+            (F.col(upper).cast("string") if level else none).alias("upper"), (F.col(lower) if level == 2 else none).alias("lower"),
+            # the month's number goes with its name
+            (F.col("month_number") if level == 2 and lower == "month_name" else F.lit(None).cast("int")).alias("rank"))
+        for name, (upper, lower) in HIERARCHIES.items() for level in (0, 1, 2)
     ]
-    listed = cells.select(F.inline(F.array_compact(F.array(*named))), "sales_quantity", "sales_amount", "store_day_count")
+    lines = rows.repartition("store_key", F.floor(F.col("date_key") / 100)).select(
+        "store_key", "date_key", "order_quantity", "extended_amount", F.inline(F.array(*levels)))
+    listed = with_store_days(lines, ["hierarchy", "level", "upper", "lower", "rank"], [
+        F.sum("order_quantity").alias("sales_quantity"), F.sum("extended_amount").alias("sales_amount"),
+    ]).withColumnRenamed("store_days", "store_day_count")
     return with_positions(listed).withColumn("amount_per_store_day", safe_divide(F.col("sales_amount"), F.col("store_day_count"))).select(
         "hierarchy", "level", "upper", "lower", "position", "sales_quantity", "sales_amount", "store_day_count", "amount_per_store_day")
 

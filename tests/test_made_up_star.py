@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from distinctstar.operators import star as st
 from distinctstar.operators.routing import StarRouter
-from distinctstar.plans import maintenance, selections
+from distinctstar.plans import hierarchies, maintenance, selections
 
 DAYS = [dt.date(2018, 1, 30) + dt.timedelta(n) for n in range(6)]
 PRODUCTS = {1: "red", 2: "blue", 3: "red"}
@@ -140,6 +140,20 @@ def test_the_audit_shuffles_months_not_days_per_product_set(spark, monkeypatch):
     assert 0 < sum(plan_metrics(audit, "shuffleRecordsWritten")) < 300
 
 
+def test_levels_of_a_hierarchy_are_counted_where_the_sales_lie(spark, monkeypatch):
+    sold = spark.range(300).select(
+        (F.col("id") % 10).alias("product_key"), (20180101 + F.floor(F.col("id") / 10)).cast("int").alias("date_key"), F.lit(1).cast("long").alias("store_key"),
+        F.lit(1).cast("long").alias("order_quantity"), F.lit(2).cast("decimal(19,4)").alias("extended_amount")
+    ).withColumn("store_date", F.col("store_key") * 100000000 + F.col("date_key"))
+    products = spark.range(10).select(F.col("id").alias("product_key"), *[F.concat(F.lit(c), "id").alias(c) for c in ("category", "subcategory", "color", "model_name")])
+    days = spark.range(30).select(
+        (20180101 + F.col("id")).cast("int").alias("date_key"), F.lit(2018).alias("calendar_year"), F.lit("January").alias("month_name"), F.lit(1).alias("month_number"))
+    monkeypatch.setattr(hierarchies, "direct_star", lambda *_: st.Star(fact=sold, products=products, calendar=days))
+    report = hierarchies.hierarchy_report(spark, "")
+    assert {(r["level"], r["store_day_count"]) for r in report.collect()} == {(0, 30), (1, 30), (2, 30)}
+    assert 0 < max(plan_metrics(report, "shuffleRecordsWritten")) <= 300
+
+
 def plan_metrics(df, name):
     """The values of a metric over the operators of a collected frame's final plan."""
     found = []
