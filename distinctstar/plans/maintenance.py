@@ -344,27 +344,28 @@ def fact_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     territories = src.table("sales_territories").select("territory_key", F.lit(True).alias("_known_territory"))
     copies = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    marked = (
-        copies.join(products, "product_key", "left")
-        .join(accounts, "store_key", "left")
-        .join(F.broadcast(territories), "territory_key", "left")
-    )
+    marked = copies.join(products, "product_key", "left").join(F.broadcast(territories), "territory_key", "left")
     sale_day = date_of_key(F.col("date_key"))
     n = F.col("_copies")
 
-    def flag(condition):
-        return F.sum(F.when(condition, n).otherwise(F.lit(0)))
+    def flag(condition, count=n):
+        return F.sum(F.when(condition, count).otherwise(F.lit(0)))
 
-    return marked.groupBy(F.to_date("loaded_at").alias("loaded_on")).agg(
+    # a store may hold a large share of the lines, so they are added up per store and load day before accounts are looked up
+    per_store = marked.groupBy(F.to_date("loaded_at").alias("loaded_on"), "store_key").agg(
         F.sum(n).alias("rows"),
         F.sum(n - 1).alias("repeated_rows"),
         flag(F.col("_known_product").isNull()).alias("unknown_products"),
-        flag(F.col("_known_store").isNull()).alias("unknown_stores"),
         flag(F.col("territory_key").isNull()).alias("null_territory"),
         flag(F.col("territory_key").isNotNull() & F.col("_known_territory").isNull()).alias("unknown_territory"),
         flag(F.col("extended_amount").isNull()).alias("null_amount"),
         flag(F.datediff(F.to_date("loaded_at"), sale_day) > 2).alias("late_rows"),
     )
+    return per_store.join(accounts, "store_key", "left").groupBy("loaded_on").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "repeated_rows", "unknown_products")],
+        flag(F.col("_known_store").isNull(), F.col("rows")).alias("unknown_stores"),
+        *[F.sum(c).alias(c) for c in ("null_territory", "unknown_territory", "null_amount", "late_rows")],
+    )
 
 
 FACT_QUALITY_REPORT_SQL = """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from distinctstar.operators import star as st
 from distinctstar.operators.routing import StarRouter
 from distinctstar.plans import hierarchies, maintenance, selections
+from distinctstar.sources.schemas import SOURCE_SCHEMAS
 
 DAYS = [dt.date(2018, 1, 30) + dt.timedelta(n) for n in range(6)]
 PRODUCTS = {1: "red", 2: "blue", 3: "red"}
@@ -154,6 +155,23 @@ def test_levels_of_a_hierarchy_are_counted_where_the_sales_lie(spark, monkeypatc
     assert 0 < max(plan_metrics(report, "shuffleRecordsWritten")) <= 300
 
 
+def test_lines_of_a_large_store_do_not_meet_its_account(spark, monkeypatch):
+    line = {"order_number": F.col("id").cast("string"), "store_key": F.col("id") % 1 + 1, "product_key": F.col("id") % 1 + 1, "date_key": F.lit(20180101),
+            "loaded_at": F.lit("2018-01-02").cast("timestamp"), "territory_key": F.lit(1)}
+    tables = {"sales_fact": spark.range(300).select(*[line.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS["sales_fact"]])}
+    for name, key in (("products", "product_key"), ("customer_accounts", "customer_key"), ("sales_territories", "territory_key")):
+        tables[name] = spark.range(1, 2).select(F.col("id").alias(key))
+    monkeypatch.setattr(maintenance, "Sources", lambda *_: SimpleNamespace(sales=lambda: tables["sales_fact"], table=tables.get))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = maintenance.fact_quality_report(spark, "")
+        assert [tuple(r)[1:] for r in report.collect()] == [(300, 0, 0, 0, 0, 0, 0, 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(n >= 300 for n in plan_metrics(report, "shuffleRecordsWritten")) == 2
+
+
 def plan_metrics(df, name):
     """The values of a metric over the operators of a collected frame's final plan."""
     found = []
