@@ -8,6 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from distinctstar.functions.keys import member_checksum
+from distinctstar.operators import signatures as sig_ops
 from distinctstar.operators import star as st
 from distinctstar.operators.routing import StarRouter
 from distinctstar.plans import hierarchies, maintenance, selections
@@ -100,6 +102,25 @@ def test_missed_selections_equal_a_count_by_hand(spark, star):
     assert {r["selection_id"]: r["store_days"] for r in got.collect()} == expected
 
 
+def test_products_of_missed_selections_are_looked_up_once_per_filter(spark, star, monkeypatch):
+    products = star.products.withColumn("member_checksum", member_checksum("product_key"))
+    blue = products.where("color = 'blue'")
+    lookups = SimpleNamespace(
+        products=products, bounded=lambda _: True, bridge=blue.select("product_key", F.lit(5).cast("long").alias("signature_key")),
+        signatures=blue.agg(*sig_ops.digest_aggregates()).withColumn("signature_key", F.lit(5).cast("long")))
+    red, keys, first = [("color", ["red"])], [("product_key", ["3", "1"])], [("product_key", ["1"])]
+    asked = [red] * 4 + [keys] * 2 + [first] * 3 + [[("color", ["blue"])]] * 9 + [[("color", ["grey"])], None]
+    log = spark.createDataFrame(
+        list(enumerate(asked)), "selection_id long, product_filter array<struct<attribute:string,values:array<string>>>")
+    looked_up, look_up = [], selections.selected_products
+    monkeypatch.setattr(selections, "current_lookups", lambda *_: lookups)
+    monkeypatch.setattr(selections, "selections", lambda *_: log)
+    monkeypatch.setattr(selections, "selected_products", lambda p, sel: looked_up.append(sel.count()) or look_up(p, sel))
+    ranked = selections.frequent_missed_selections(spark, "")
+    assert [tuple(r) for r in ranked.collect()] == [(1, [1, 3], 2, 6), (2, [1], 1, 3)]
+    assert looked_up == [5]
+
+
 def test_only_the_most_telling_entry_of_a_filter_is_spread_over_products(spark):
     products = spark.range(2000).select(
         F.col("id").alias("product_key"), F.lit("red").alias("color"), F.concat(F.lit("m"), "id").alias("model_name"),
