@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from distinctstar.operators import dimensions as dim_ops
-from distinctstar.operators.preaggregate import PREAGGREGATE_COLUMNS, added_months, month_counts
+from distinctstar.operators.preaggregate import PREAGGREGATE_COLUMNS, added_stored_months, month_counts
 from distinctstar.plans.builds import MODEL_FACT_SQL
 from distinctstar.plans.bundle import Sources, current_lookups
 from distinctstar.plans.maintenance import content_token
@@ -139,7 +139,7 @@ def store_days_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         if not counts.known("start"):
             count(list(days.manifest()["folders"]), "start")
         _run(sales_stream(spark, source_dir), update, f"{root}/_checkpoint")
-    return added_months(counts.read()).select(*PREAGGREGATE_COLUMNS)
+    return added_stored_months(counts.read()).select(*PREAGGREGATE_COLUMNS)
 
 
 # Oracle SQL: once the whole table has streamed, the fact equals the batch model fact.

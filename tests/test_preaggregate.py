@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from distinctstar.operators import preaggregate as pre_ops
 from distinctstar.operators.preaggregate import preaggregate
 from distinctstar.plans.maintenance import RangePartitions
 
@@ -57,3 +58,12 @@ def test_new_sales_refresh_only_the_chosen_range(spark, lookups, tmp_path):
     before, after = expected(old), expected(old + new)
     assert counted(parts.read()) == {k: v for k, v in before.items() if k[1] != 3} | {k: v for k, v in after.items() if k[1] == 3}
     assert parts.refresh(spark.read.parquet(path), *lookups, "other sets", [3]) == [1, 2, 3, 4]
+
+
+def test_stored_months_are_added_up_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(pre_ops, "MONTH_COUNTS_PER_TASK", 100)
+    rows = [(month, store, 1, sets, month % 100) for month in (201801, 201802, 201803) for store in range(50) for sets in range(4)]
+    added = pre_ops.added_stored_months(spark.createDataFrame(
+        rows, "sale_month int, store_key long, date_range_key long, signature_key long, store_day_count long"))
+    assert counted(added) == {(store, 1, sets): 6 for store in range(50) for sets in range(4)}
+    assert added.rdd.getNumPartitions() == 7
